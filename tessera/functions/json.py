@@ -26,7 +26,7 @@ def json_field(c: ColumnOrName, path: str, type_name: str = "string") -> Column:
     Values of another shape or not convertible to ``type_name`` give null, never an error.
     """
     value = F.get_json_object(_col(c), path)
-    return value if type_name == "string" else F.try_cast(value, type_name)
+    return value if type_name == "string" else value.try_cast(type_name)
 
 
 def map_lookup_ignore_case(m: ColumnOrName, name: str) -> tuple[Column, Column]:

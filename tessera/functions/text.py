@@ -74,7 +74,7 @@ def to_number(c: ColumnOrName, type_name: str = "int", lenient: bool = False) ->
 
     Strict mode fails the job on a bad value (ANSI cast); lenient mode yields null.
     """
-    return F.try_cast(_col(c), type_name) if lenient else _col(c).cast(type_name)
+    return _col(c).try_cast(type_name) if lenient else _col(c).cast(type_name)
 
 
 def utf8_convert(c: ColumnOrName, to_bytes: bool = True) -> Column:
