@@ -19,6 +19,7 @@ from tessera.sources.catalog import (
     refresh_table,
     sql_over_global_views,
     sql_over_views,
+    truncate_table,
 )
 from tessera.sources.jdbc import read_jdbc, write_jdbc
 
@@ -39,6 +40,7 @@ __all__ = [
     "refresh_table",
     "sql_over_global_views",
     "sql_over_views",
+    "truncate_table",
     "write_dated_text",
     "write_jdbc",
 ]

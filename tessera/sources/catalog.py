@@ -61,8 +61,17 @@ def insert_select(df: DataFrame, table: str, overwrite: bool = False) -> None:
     ordered.write.insertInto(table, overwrite=overwrite)
 
 
+def truncate_table(spark: SparkSession, table: str) -> None:
+    """Empty a table.  External tables (``LOCATION``), which reject ``TRUNCATE``, are
+    overwritten with no rows instead."""
+    if spark.catalog.getTable(table).tableType == "MANAGED":
+        spark.sql(f"TRUNCATE TABLE {table}")
+    else:
+        spark.createDataFrame([], spark.table(table).schema).write.insertInto(table, overwrite=True)
+
+
 def refresh_table(spark: SparkSession, table: str, df: DataFrame | None = None) -> None:
     """Empty a table, then optionally reload it from ``df`` by column name."""
-    spark.sql(f"TRUNCATE TABLE {table}")
+    truncate_table(spark, table)
     if df is not None:
         insert_select(df, table)
