@@ -1,0 +1,43 @@
+"""Consuming a topic with a cap on the records of each micro-batch."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tessera.operators import topics
+from tessera.streaming.sources import archive_stream, read_batches, run_to_end, write_batch
+
+POSITION_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
+    {"name": "partition", "type": "integer", "nullable": True, "metadata": {}},
+    {"name": "offset", "type": "long", "nullable": True, "metadata": {}}]})
+
+
+def record_positions(stream: DataFrame, cap: int, out: str, checkpoint: str) -> None:
+    """Write each micro-batch's record positions; fail if a batch exceeds the cap.
+
+    On Kafka the cap is the source's ``maxOffsetsPerTrigger``; on an archive, one file
+    per trigger, so files must hold at most ``cap`` records.  A larger batch is an error,
+    not silently accepted.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        positions = topics.distinct_records(batch).select("partition", "offset").cache()
+        n = positions.count()
+        if n > cap:
+            raise ValueError(f"micro-batch {batch_id} holds {n} records, above the cap of {cap}")
+        write_batch(positions, out, batch_id)
+        positions.unpersist()
+
+    run_to_end(stream, handle, checkpoint)
+
+
+def capped_intake(spark: SparkSession, archive: str, topic_names: Sequence[str], cap: int,
+                  out: str, checkpoint: str) -> DataFrame:
+    """Consume an archive one file per micro-batch and return each record's batch."""
+    stream = archive_stream(spark, archive, topic_names, max_files_per_trigger=1)
+    record_positions(stream, cap, out, checkpoint)
+    return (read_batches(spark, out, POSITION_SCHEMA)
+            .groupBy("partition", "offset").agg(F.min("batch_id").alias("batch_id")))
