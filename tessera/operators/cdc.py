@@ -65,7 +65,10 @@ def parse_changes(df: DataFrame, col: str = "value") -> DataFrame:
     """
     text = F.col(col).cast("string")
     parsed = F.from_json(text, ENVELOPE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    out = df.withColumn("_env", parsed)
+    # One row in, one row out.  Producing the parsed envelope from a generator keeps the
+    # parse in one place: the optimizer would otherwise copy the from_json call into every
+    # expression and pushed-down filter that uses a field, parsing each message many times.
+    out = df.select("*", F.inline(F.array(F.struct(parsed.alias("_env")))))
     # The struct parser also flags objects with one wrongly shaped member; those are
     # still objects, which a plain map parse confirms (only evaluated for flagged rows).
     malformed = (F.col("_env").isNull()
