@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,12 +24,14 @@ def record_positions(stream: DataFrame, cap: int, out: str, checkpoint: str) ->
     not silently accepted.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        positions = topics.distinct_records(batch).select("partition", "offset").cache()
-        n = positions.count()
+        # The record count is observed while the batch is written: one pass, no extra job.
+        seen = Observation(f"intake_{batch_id}")
+        positions = topics.distinct_records(batch).select("partition", "offset").observe(
+            seen, F.count(F.lit(1)).alias("n"))
+        write_batch(positions, out, batch_id)
+        n = seen.get["n"]
         if n > cap:
             raise ValueError(f"micro-batch {batch_id} holds {n} records, above the cap of {cap}")
-        write_batch(positions, out, batch_id)
-        positions.unpersist()
 
     run_to_end(stream, handle, checkpoint)
 

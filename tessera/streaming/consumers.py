@@ -151,8 +151,9 @@ class ChangeApplier:
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # Parsing again for each output is cheaper than caching the parsed images.
         routed = cdc.route_changes(cdc.parse_changes(batch), self.known)
-        conformed = cdc.conform_to_schema(routed.where(F.col("status") == cdc.CHANGE), self.image_schema).cache()
+        conformed = cdc.conform_to_schema(routed.where(F.col("status") == cdc.CHANGE), self.image_schema)
         rejected = routed.where(F.col("status") != cdc.CHANGE).select(
             "topic", "partition", "offset", "status", F.col("value").cast("string").alias("value"))
         keyless = conformed.where(F.col(self.key).isNull()).select(
@@ -163,7 +164,6 @@ class ChangeApplier:
             cdc.change_versions(conformed, self.key, self.cols))
         write_batch(cdc.merge_versions(versions, self.key, self.cols), self.state_root, batch_id)
         record_ledger(batch, self.ledger_root, batch_id)
-        conformed.unpersist()
 
     def run(self, stream: DataFrame, checkpoint: str) -> None:
         run_to_end(stream, self.handle, checkpoint)
