@@ -125,10 +125,11 @@ def apply_mutations(cells: DataFrame, mutations: DataFrame) -> DataFrame:
     ``mutations`` has ``mutation_id, rowkey, family, qualifier, value, kind, seq`` with
     kind ``put``, ``delete_cell`` or ``delete_row``.  Each cell ends in the state of the
     latest mutation touching it: a put or cell delete on that cell, or a row delete on
-    its key.  Repeated mutation rows count once.  Order of arrival does not matter, so
-    applying the mutations in seq-ordered batches gives the same table.
+    its key.  Repeated mutation rows (whole-row copies) count once.  Order of arrival
+    does not matter, so applying the mutations in seq-ordered batches gives the same
+    table.
     """
-    muts = mutations.dropDuplicates(["mutation_id"])
+    muts = mutations.distinct()
     order = F.struct(F.col("seq").cast("bigint").alias("s"), F.col("mutation_id").cast("bigint").alias("t"))
     base = cells.select(*CELL_KEY, F.struct(F.lit(True).alias("live"), F.col("value")).alias("_v"),
                         F.struct(F.lit(None).cast("bigint").alias("s"),
@@ -136,10 +137,9 @@ def apply_mutations(cells: DataFrame, mutations: DataFrame) -> DataFrame:
     cell_muts = (muts.where(F.col("kind").isin("put", "delete_cell"))
                  .select(*CELL_KEY, F.struct((F.col("kind") == "put").alias("live"), F.col("value")).alias("_v"),
                          order.alias("_o")))
+    # The table's own cells order below every mutation (null fields sort first).
     latest = (base.unionByName(cell_muts).groupBy(*CELL_KEY)
-              .agg(F.max_by("_v", F.coalesce("_o", F.struct(F.lit(None).cast("bigint").alias("s"),
-                                                                  F.lit(None).cast("bigint").alias("t"))))
-                   .alias("_v"), F.max("_o").alias("_o")))
+              .agg(F.max_by("_v", "_o").alias("_v"), F.max("_o").alias("_o")))
     row_deletes = (muts.where(F.col("kind") == "delete_row")
                    .groupBy("rowkey").agg(F.max(order).alias("_d")))
     joined = latest.join(row_deletes, "rowkey", "left")

@@ -25,8 +25,12 @@ def decode_records(records: DataFrame, keep: Sequence[str] = ("topic", "partitio
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); an archive may hold copies of a record."""
-    return records.dropDuplicates(RECORD_KEY)
+    """One row per (topic, partition, offset).
+
+    An archive may hold copies of a record; a copy repeats the whole row, so a hash
+    ``distinct`` removes it (cheaper than keeping the first row per key, which sorts).
+    """
+    return records.distinct()
 
 
 def hour_of(ts: str = "timestamp") -> F.Column:

@@ -184,7 +184,8 @@ def count_cell_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def apply_cell_puts(spark: SparkSession, folder: str) -> DataFrame:
     """The cell table after the put mutations (latest seq per cell wins)."""
-    puts = _mutations(spark, folder, "put").dropDuplicates(["mutation_id"])
+    # A repeated mutation row is a whole-row copy, so a hash distinct removes it.
+    puts = _mutations(spark, folder, "put").distinct()
     return keyed.put_cells(_cells(spark, folder), puts, seq="seq", tiebreak="mutation_id")
 
 

@@ -33,10 +33,14 @@ def image_schema(spark: SparkSession, folder: str) -> StructType:
 
 
 def change_records(spark: SparkSession, folder: str, dedup: bool = True) -> DataFrame:
-    """Records of the change topic; an archived row repeated (same partition and offset) once."""
+    """Records of the change topic; an archived row repeated (same partition and offset) once.
+
+    Archive repeats are whole-row copies, so a hash ``distinct`` over the needed
+    columns removes them without a sort.
+    """
     records = (table(spark, folder, "topic_records").where(F.col("topic") == CHANGE_TOPIC)
                .select("topic", "partition", "offset", "timestamp", "value"))
-    return records.dropDuplicates(["topic", "partition", "offset"]) if dedup else records
+    return records.distinct() if dedup else records
 
 
 def routed_changes(spark: SparkSession, folder: str, dedup: bool = True) -> DataFrame:
