@@ -195,3 +195,20 @@ def complete_rows(cells: DataFrame, family: str, qualifiers: Sequence[str]) -> D
         complete = cond if complete is None else complete & cond
     parts = [F.concat(F.lit(f"{q}:"), F.col(f"{q}.value")) for q in qualifiers]
     return wide.where(complete).select("rowkey", F.concat_ws(",", F.col("rowkey"), *parts).alias("line"))
+
+
+def upsert_rows(target: DataFrame, updates: DataFrame, key: str, seq: str) -> DataFrame:
+    """Insert new keys and replace existing rows with their latest update (greatest ``seq``).
+
+    Both inputs have the target's columns; ``updates`` also has ``seq``.  Any update
+    beats the table's row.  One shuffle: rows are unioned and reduced per key with
+    ``max_by`` (partial aggregation absorbs keys with many updates).
+    """
+    cols = target.columns
+    others = [c for c in cols if c != key]
+    base = target.select(*cols, F.struct(F.lit(0).alias("r"), F.lit(None).cast(updates.schema[seq].dataType)
+                                         .alias("s")).alias("_o"))
+    batch = updates.where(F.col(key).isNotNull()).select(
+        *cols, F.struct(F.lit(1).alias("r"), F.col(seq).alias("s")).alias("_o"))
+    merged = base.unionByName(batch).groupBy(key).agg(F.max_by(F.struct(*others), "_o").alias("_r"))
+    return merged.select(key, *[F.col(f"_r.{c}").alias(c) for c in others])

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tessera.operators import cdc
+from tessera.operators import cdc, keyed
 from tessera.plans.inputs import table
 from tessera.session import fresh_dir
 
@@ -150,19 +150,14 @@ def deleted_accounts_report(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_accounts_full_images(spark: SparkSession, folder: str) -> DataFrame:
     """Whole-row upserts: the latest insert or update image per id replaces the row.
 
-    Columns missing from that image become null; deletes are ignored.  One shuffle:
-    snapshot rows and updates are unioned and reduced with ``max_by`` per id.
+    Columns missing from that image become null; deletes are ignored.
     """
     snapshot = table(spark, folder, "account_snapshot")
-    out_cols = snapshot.columns
     updates = (conformed_account_changes(spark, folder, dedup=False)
                .where(F.col("op_type").isin("I", "U") & F.col("id").isNotNull() & F.col("pos").isNotNull())
                .select(*ACCOUNT_COLUMNS, F.lit("0").alias("delete_state"), F.col("pos").alias("last_pos"),
-                       F.struct(F.lit(1).alias("r"), F.col("pos").alias("p")).alias("_o")))
-    base = snapshot.select(*out_cols, F.struct(F.lit(0).alias("r"), F.lit("").alias("p")).alias("_o"))
-    rows = base.unionByName(updates.select(*out_cols, "_o"))
-    merged = rows.groupBy("id").agg(F.max_by(F.struct(*[c for c in out_cols if c != "id"]), "_o").alias("_r"))
-    return merged.select("id", *[F.col(f"_r.{c}").alias(c) for c in out_cols if c != "id"])
+                       F.col("pos").alias("seq")))
+    return keyed.upsert_rows(snapshot, updates, ACCOUNT_KEY, "seq")
 
 
 def json_lines_field_census(spark: SparkSession, folder: str) -> DataFrame:

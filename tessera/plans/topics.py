@@ -9,6 +9,7 @@ from tessera.operators import cdc, topics
 from tessera.plans.changes import CHANGE_TOPIC, RENDERED_COLUMNS
 from tessera.plans.inputs import table
 from tessera.session import fresh_dir
+from tessera.streaming.sources import publish
 
 OUTPUT_TOPIC = "account_out"
 
@@ -114,5 +115,5 @@ def publish_account_changes(spark: SparkSession, folder: str, path: str | None =
     path = path or fresh_dir(spark, "topic_account_out")
     accounts = table(spark, folder, "account_snapshot")
     messages = topics.to_messages(accounts, OUTPUT_TOPIC, cdc.render_values(RENDERED_COLUMNS))
-    messages.write.mode("append").parquet(path)
+    publish(messages, "parquet", path)
     return topics.decode_records(spark.read.parquet(path), keep=("topic",)).select("topic", "key", "value")
