@@ -103,3 +103,30 @@ def test_hit_rates(spark, sf_dir):
     for rid, (ret, sel) in per_rule.items():
         assert got[rid][:2] == (ret, sel)
         assert got[rid][2] == (sel / ret if ret else None)
+
+
+def test_binding_by_exact_name_and_rule_precedence(spark):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    target = StructType([StructField("rule_id", LongType()), StructField("name", StringType()),
+                         StructField("region_name", StringType())])
+    rule = audit.Rule(rule_id=7, rule_name="r", sql="", fixed={"region_name": "North"})
+    result = spark.createDataFrame([("x", "South")], "NAME string, region_name string")
+    row = audit.bind_rule_columns(result, rule, target, from_rule=("region_name",)).first()
+    assert (row.rule_id, row.name, row.region_name) == (7, "x", "North")
+    bare = audit.Rule(rule_id=8, rule_name="r", sql="", fixed={"region_name": None})
+    assert audit.bind_rule_columns(result, bare, target, from_rule=("region_name",)).first().region_name is None
+    with pytest.raises(ValueError):
+        audit.bind_rule_columns(spark.createDataFrame([("x",)], "other string"), bare, target)
+
+
+def test_all_rules_run_without_a_cap(spark, sf_dir):
+    audits.register_inputs(spark, sf_dir)
+    rules = [audit.Rule(rule_id=i, rule_name=f"r{i}", sql=f"select {i} as res_count", fixed={"region_name": None})
+             for i in range(11)]
+    checks = audit.check_rules(spark, rules, audits.COUNT_NEEDS)
+    assert all(c.valid for c in checks)
+    assert sorted(r.res_count for r in audits.count_rows(spark, rules).collect()) == list(range(11))
+    bad = audit.Rule(rule_id=99, rule_name="bad", sql="drop table network_resources", fixed={})
+    assert not audit.check_rules(spark, [bad], audits.COUNT_NEEDS)[0].valid
+    assert spark.table("network_resources").count() > 0
