@@ -7,7 +7,7 @@ from tessera.operators import keyed
 from tessera.plans import cells
 from tests.conftest import assert_same_rows, duck_over
 
-ORACLE_CASES = [
+SQL_CASES = [
     (cells.cells_to_request_rows, cells.CELLS_TO_REQUEST_ROWS_SQL),
     (cells.scan_cell_column, cells.SCAN_CELL_COLUMN_SQL),
     (cells.get_cells_by_keys, cells.GET_CELLS_BY_KEYS_SQL),
@@ -25,7 +25,7 @@ ORACLE_CASES = [
 ]
 
 
-@pytest.mark.parametrize("job,sql", ORACLE_CASES, ids=lambda x: getattr(x, "__name__", "sql"))
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=lambda x: getattr(x, "__name__", "sql"))
 @pytest.mark.parametrize("folder_fixture", ["sf_dir", "odd_dir"])
 def test_cell_job_matches_sql(spark, request, folder_fixture, job, sql):
     folder = request.getfixturevalue(folder_fixture)

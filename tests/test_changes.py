@@ -7,7 +7,7 @@ from tessera.operators import cdc
 from tessera.plans import changes as ch
 from tests.conftest import assert_same_rows, duck_over
 
-ORACLE_CASES = [
+SQL_CASES = [
     (ch.classify_change_messages, ch.CLASSIFY_CHANGE_MESSAGES_SQL),
     (ch.after_image_columns, ch.AFTER_IMAGE_COLUMNS_SQL),
     (ch.conform_account_images, ch.CONFORM_ACCOUNT_IMAGES_SQL),
@@ -25,7 +25,7 @@ ORACLE_CASES = [
 ]
 
 
-@pytest.mark.parametrize("job,sql", ORACLE_CASES, ids=lambda x: getattr(x, "__name__", "sql"))
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=lambda x: getattr(x, "__name__", "sql"))
 @pytest.mark.parametrize("folder_fixture", ["sf_dir", "odd_dir"])
 def test_change_job_matches_sql(spark, request, folder_fixture, job, sql):
     folder = request.getfixturevalue(folder_fixture)

@@ -7,7 +7,7 @@ from tessera.operators import relational as rel
 from tessera.plans import accounts, requests, resources
 from tests.conftest import assert_same_rows, duck_over
 
-ORACLE_CASES = [
+SQL_CASES = [
     (requests.customer_union_all, requests.CUSTOMER_UNION_ALL_SQL),
     (requests.customer_intersection, requests.CUSTOMER_INTERSECTION_SQL),
     (requests.customer_subtract, requests.CUSTOMER_SUBTRACT_SQL),
@@ -24,14 +24,14 @@ ORACLE_CASES = [
 ]
 
 
-@pytest.mark.parametrize("job,sql", ORACLE_CASES, ids=lambda x: getattr(x, "__name__", "sql"))
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=lambda x: getattr(x, "__name__", "sql"))
 @pytest.mark.parametrize("folder_fixture", ["sf_dir", "odd_dir"])
 def test_job_matches_sql(spark, request, folder_fixture, job, sql):
     folder = request.getfixturevalue(folder_fixture)
     assert_same_rows(job(spark, folder), duck_over(folder).sql(sql))
 
 
-def test_means_fixture_values(spark):
+def test_means_on_small_inputs(spark):
     pairs = spark.createDataFrame([(x,) for x in [4, 37, 18, 8, 41, 44, 25, 21, 44, 26]], "x int")
     assert rel.truncated_mean(pairs, "x").first()[0] == 26.0
     nums = spark.createDataFrame([(x,) for x in [0, 10, 20, 30, 40]], "x int")

@@ -6,7 +6,7 @@ from tessera.operators import topics as tp
 from tessera.plans import topics
 from tests.conftest import assert_same_rows, duck_over
 
-ORACLE_CASES = [
+SQL_CASES = [
     (topics.decode_topic_records, topics.DECODE_TOPIC_RECORDS_SQL),
     (topics.batch_offset_ranges, topics.BATCH_OFFSET_RANGES_SQL),
     (topics.parse_offset_log, topics.PARSE_OFFSET_LOG_SQL),
@@ -16,7 +16,7 @@ ORACLE_CASES = [
 ]
 
 
-@pytest.mark.parametrize("job,sql", ORACLE_CASES, ids=lambda x: getattr(x, "__name__", "sql"))
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=lambda x: getattr(x, "__name__", "sql"))
 @pytest.mark.parametrize("folder_fixture", ["sf_dir", "odd_dir"])
 def test_topic_job_matches_sql(spark, request, folder_fixture, job, sql):
     folder = request.getfixturevalue(folder_fixture)
