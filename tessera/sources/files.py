@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 CTRL_A = "\x01"
+NULL_MARKER = "\u0000"
 
 
 def read_parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -101,7 +102,9 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType | str, sep
             .option("multiLine", "true")
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
-            .option("nullValue", "")
+            # An unquoted empty field is a null and a quoted one an empty string; the
+            # reader's null marker is U+0000 so that the two do not collapse into null.
+            .option("nullValue", NULL_MARKER)
             .option("emptyValue", "")
             .option("mode", "FAILFAST")
             .csv(path))

@@ -99,3 +99,16 @@ def test_per_partition_sink_writes_every_row(spark, sf_dir, tmp_path):
     src = spark.read.parquet(f"{sf_dir}/service_requests.parquet")
     assert got.count() == src.count()
     assert got.select("sr_id").distinct().count() == src.count()
+
+
+def test_ctrl_a_export_keeps_empty_null_padding_and_specials(spark, tmp_path):
+    from tessera.sources import export_delimited, read_delimited
+
+    schema = "id bigint, a string, b string, c string, d string, e string"
+    rows = [(1, "", None, " padded ", 'say "hi"', "a\x01b"), (2, None, "", "line\nbreak", "x,y", "\\N"),
+            (None, "x", "y", "z", "", " ")]
+    df = spark.createDataFrame(rows, schema)
+    export_delimited(df, str(tmp_path / "out"))
+    export_delimited(df, str(tmp_path / "out"))
+    back = read_delimited(spark, str(tmp_path / "out"), schema)
+    assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
