@@ -109,3 +109,15 @@ def test_bulk_load_round_trips_to_rows(spark, sf_dir):
     src = spark.read.parquet(f"{sf_dir}/service_requests.parquet").select(
         F.reverse(F.col("sr_id").cast("string")).alias("rowkey"), *[F.col(c).cast("string") for c in cols])
     assert back.exceptAll(src).count() == 0
+
+
+def test_tagging_twice_changes_nothing(spark, sf_dir, tmp_path):
+    import os
+
+    first = cells.tag_unclassified_requests(spark, sf_dir, path=str(tmp_path / "t1"))
+    folder = tmp_path / "again"
+    folder.mkdir()
+    os.symlink(f"{sf_dir}/service_requests.parquet", folder / "service_requests.parquet")
+    first.write.parquet(str(folder / "crm_cells.parquet"))
+    second = cells.tag_unclassified_requests(spark, str(folder), path=str(tmp_path / "t2"))
+    assert sorted(first.collect(), key=repr) == sorted(second.collect(), key=repr)

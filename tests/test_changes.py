@@ -30,3 +30,24 @@ SQL_CASES = [
 def test_change_job_matches_sql(spark, request, folder_fixture, job, sql):
     folder = request.getfixturevalue(folder_fixture)
     assert_same_rows(job(spark, folder), duck_over(folder).sql(sql))
+
+
+def test_lag_quantiles_within_one_percent_of_rank(spark, sf_dir):
+    import bisect
+
+    delays = duck_over(sf_dir).sql(ch.CHANGE_MESSAGES_SQL + """
+        SELECT "partition", date_diff('microsecond', op_ts, "timestamp") / 1e6 AS d
+        FROM routed WHERE status = 'change' AND op_ts IS NOT NULL""").fetchall()
+    per_part = {}
+    for p, d in delays:
+        per_part.setdefault(p, []).append(d)
+    got = {r.partition: (r.p50_seconds, r.p99_seconds) for r in ch.publish_lag_quantiles(spark, sf_dir).collect()}
+    assert got.keys() == per_part.keys()
+    for p, values in per_part.items():
+        values.sort()
+        n = len(values)
+        for q, est in zip((0.5, 0.99), got[p]):
+            lo = bisect.bisect_left(values, est - 1e-6)
+            hi = bisect.bisect_right(values, est + 1e-6)
+            target = q * n
+            assert min(abs(lo - target), abs(hi - target)) <= 0.01 * n + 1
