@@ -217,6 +217,22 @@ def duplicate_messages(spark: SparkSession, folder: str) -> DataFrame:
     return per_value.where(F.col("copies") > 1).select("pos", "copies", "offsets")
 
 
+def quarantine_by_status_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Change messages the account pipeline sets aside, per status and publish day.
+
+    Statuses: ``malformed``, ``no_table``, ``unknown_table`` and, for account changes
+    whose image has no usable ``ID``, ``no_key``; archive repeats count once.  A rising
+    count of one status points at a problem in the upstream feed.
+    """
+    routed = routed_changes(spark, folder)
+    conformed = cdc.conform_to_schema(routed, image_schema(spark, folder))
+    status = F.when((F.col("status") == cdc.CHANGE) & F.col(ACCOUNT_KEY).isNull(), F.lit(cdc.NO_KEY)).otherwise(
+        F.col("status"))
+    return (conformed.select(F.to_date("timestamp").alias("day"), status.alias("status"))
+            .where(F.col("status") != cdc.CHANGE)
+            .groupBy("day", "status").agg(F.count(F.lit(1)).alias("n")))
+
+
 def top_changed_accounts(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The accounts with the most changes (producer retries once by position), with their share."""
     changes = (conformed_account_changes(spark, folder, dedup=False)
@@ -381,3 +397,11 @@ SELECT "partition", "offset", j->>'table' AS "table", j->>'op_type' AS op_type,
        CASE WHEN json_type(j->'before') = 'OBJECT' THEN j->'before'->>'NAME' END AS before_name
 FROM env
 """
+
+QUARANTINE_BY_STATUS_DAILY_SQL = ACCOUNT_CHANGES_SQL + """
+SELECT CAST("timestamp" AS DATE) AS day, routed_status AS status, count(*)::BIGINT AS n
+FROM routed WHERE routed_status <> 'change' GROUP BY ALL
+UNION ALL
+SELECT CAST(r."timestamp" AS DATE), 'no_key', count(*)::BIGINT
+FROM conformed c JOIN routed r USING ("partition", "offset") WHERE c.id IS NULL GROUP BY ALL
+"""
