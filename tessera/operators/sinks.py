@@ -37,28 +37,31 @@ def write_partitions(df: DataFrame, open_writer: Callable[[int], PartitionWriter
 
 
 class JsonLinesWriter:
-    """A simple store connection: JSON lines into one file per partition of a shared folder."""
+    """A simple store connection: JSON lines into one file per partition of a shared folder.
+
+    The folder may be a local or mounted path or a URI of a file system Arrow can open
+    (``s3://``, ``hdfs://``), so executors on any node can reach it.
+    """
 
     def __init__(self, folder: str, partition_id: int, attempt: int = 0):
-        import os
+        from pyarrow import fs
 
-        if folder.startswith("file:"):
+        if folder.startswith("file:") and not folder.startswith("file://"):
             folder = folder[len("file:"):]
-        os.makedirs(folder, exist_ok=True)
-        # Each attempt writes its own file and renames it on close, so a retried
-        # task replaces the half-written file of the failed attempt.
-        self._final = os.path.join(folder, f"part-{partition_id:05d}.jsonl")
-        self._tmp = os.path.join(folder, f".part-{partition_id:05d}-{attempt}.tmp")
-        self._fh = open(self._tmp, "w", encoding="utf-8")
+        self._fs, root = fs.FileSystem.from_uri(folder) if "://" in folder else (fs.LocalFileSystem(), folder)
+        self._fs.create_dir(root, recursive=True)
+        # Each attempt writes its own file and moves it into place on close, so a
+        # retried task replaces the half-written file of the failed attempt.
+        self._final = f"{root.rstrip('/')}/part-{partition_id:05d}.jsonl"
+        self._tmp = f"{root.rstrip('/')}/.part-{partition_id:05d}-{attempt}.tmp"
+        self._out = self._fs.open_output_stream(self._tmp)
 
     def send(self, row: Row) -> None:
-        self._fh.write(json.dumps(row.asDict(), default=str, ensure_ascii=False) + "\n")
+        self._out.write((json.dumps(row.asDict(), default=str, ensure_ascii=False) + "\n").encode("utf-8"))
 
     def close(self) -> None:
-        import os
-
-        self._fh.close()
-        os.replace(self._tmp, self._final)
+        self._out.close()
+        self._fs.move(self._tmp, self._final)
 
 
 def json_lines_writer(folder: str) -> Callable[[int], PartitionWriter]:
