@@ -9,6 +9,7 @@ a single query (a command, several statements) is rejected instead of executed.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -135,6 +136,4 @@ def route_name(specialty: str | None, routes: Mapping[str, str]) -> str | None:
     """The same routing for one rule's specialty, on the driver."""
     if specialty is None:
         return None
-    import re
-
     return routes.get(re.sub(r"\s+", "", specialty))

@@ -1,9 +1,7 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
-from tessera.operators import cdc
 from tessera.plans import changes as ch
 from tests.conftest import assert_same_rows, duck_over
 

@@ -1,7 +1,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.operators import relational as rel
 from tessera.plans import accounts, requests, resources
