@@ -233,6 +233,21 @@ def quarantine_by_status_daily(spark: SparkSession, folder: str) -> DataFrame:
             .groupBy("day", "status").agg(F.count(F.lit(1)).alias("n")))
 
 
+def field_update_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per operation, how many account changes carry each column in their image.
+
+    Full images carry every column; a column carried by few updates marks partial
+    images, whose absent columns keep their old values when changes are applied.
+    Archive repeats count once; ``changes`` is the operation's number of changes.
+    """
+    conformed = conformed_account_changes(spark, folder)
+    totals = conformed.groupBy("op_type").agg(F.count(F.lit(1)).alias("changes"))
+    carried = (conformed.select("op_type", F.explode("present_cols").alias("column"))
+               .groupBy("op_type", "column").agg(F.count(F.lit(1)).alias("carried")))
+    joined = carried.join(totals, carried["op_type"].eqNullSafe(totals["op_type"]))
+    return joined.select(carried["op_type"], "column", "carried", "changes")
+
+
 def top_changed_accounts(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The accounts with the most changes (producer retries once by position), with their share."""
     changes = (conformed_account_changes(spark, folder, dedup=False)
@@ -405,3 +420,13 @@ UNION ALL
 SELECT CAST(r."timestamp" AS DATE), 'no_key', count(*)::BIGINT
 FROM conformed c JOIN routed r USING ("partition", "offset") WHERE c.id IS NULL GROUP BY ALL
 """
+
+FIELD_UPDATE_FREQUENCY_SQL = ACCOUNT_CHANGES_SQL + """,
+present AS (SELECT op_type, list_filter([""" + ", ".join(f"CASE WHEN p_{c} THEN '{c}' END" for c in ACCOUNT_COLUMNS) + \
+    """], lambda x: x IS NOT NULL) AS cols FROM conformed),
+totals AS (SELECT op_type, count(*)::BIGINT AS changes FROM conformed GROUP BY ALL),
+carried AS (SELECT op_type, "column", count(*)::BIGINT AS carried
+            FROM (SELECT op_type, unnest(cols) AS "column" FROM present) GROUP BY ALL)
+SELECT c.op_type, c."column", c.carried, t.changes
+FROM carried c JOIN totals t ON c.op_type IS NOT DISTINCT FROM t.op_type
+"""

@@ -21,6 +21,7 @@ SQL_CASES = [
     (ch.json_lines_field_census, ch.JSON_LINES_FIELD_CENSUS_SQL),
     (ch.change_field_extract, ch.CHANGE_FIELD_EXTRACT_SQL),
     (ch.quarantine_by_status_daily, ch.QUARANTINE_BY_STATUS_DAILY_SQL),
+    (ch.field_update_frequency, ch.FIELD_UPDATE_FREQUENCY_SQL),
 ]
 
 

@@ -49,3 +49,20 @@ def test_publish_reads_back_every_row(spark, sf_dir, tmp_path):
     n = spark.read.parquet(f"{sf_dir}/account_snapshot.parquet").count()
     assert got.count() == n
     assert got.where("key is not null or topic <> 'account_out'").count() == 0
+
+
+def test_resume_offsets_from_ledger(spark, tmp_path):
+    import json
+
+    from tessera.streaming.consumers import ledger_positions, record_ledger
+    from tessera.streaming.sources import starting_offsets_json
+
+    first = spark.createDataFrame([("t", 0, 53), ("t", 0, 54), ("t", 1, 7)], "topic string, partition int, offset bigint")
+    second = spark.createDataFrame([("t", 0, 55)], "topic string, partition int, offset bigint")
+    ledger = str(tmp_path / "ledger")
+    record_ledger(first, ledger, 0)
+    record_ledger(second, ledger, 1)
+    record_ledger(second, ledger, 1)
+    positions = sorted((r.topic, r.partition, r.position) for r in ledger_positions(spark, ledger).collect())
+    assert positions == [("t", 0, 56), ("t", 1, 8)]
+    assert json.loads(starting_offsets_json(positions + [("t", 2, None)])) == {"t": {"0": 56, "1": 8, "2": -2}}
