@@ -102,20 +102,23 @@ def hour_ranges(spark: SparkSession, results: str) -> DataFrame:
 class ChangeApplier:
     """Apply change records from a stream to a keyed table with soft deletes.
 
-    Each micro-batch: parse and route the messages; set aside (quarantine) malformed,
-    ``no_table``, ``unknown_table`` and keyless messages with their status; merge the
-    changes into the previous state; write the new state to the batch's own folder;
-    then write the batch's offset ranges to the ledger.  A batch's state is read only
-    from a batch whose ledger rows exist, i.e. one that finished, so a retried batch
-    recomputes the same state and repeated messages change nothing.
-
-    The state keeps, per column, the position of the change that set it, so changes
-    arriving out of position order (late messages) give the same table as one batch
-    over all changes.
+    Each micro-batch parses and routes its messages; sets aside (quarantines)
+    malformed, ``no_table``, ``unknown_table`` and keyless messages with their status;
+    appends the batch's change versions to its own folder; and then writes the batch's
+    offset ranges to the ledger.  A batch counts only once its ledger rows exist, so a
+    retried batch simply replaces its own folders.
+
+    The table is merged on read: the latest compacted base plus the versions of every
+    finished batch after it, reduced per key and column (see
+    :func:`tessera.operators.cdc.merge_versions`).  That merge is associative and
+    idempotent, so how changes are grouped into batches, in what order they arrive,
+    and how often they are compacted does not change the table.  A micro-batch costs
+    in proportion to its own changes; every ``compact_every`` batches one batch also
+    writes a new base, which bounds how many version folders a read merges.
     """
 
     def __init__(self, snapshot: DataFrame, key: str, schema: StructType, known_tables: Sequence[str],
-                 root: str):
+                 root: str, compact_every: int = 8):
         self.snapshot = snapshot
         self.key = key
         self.schema = schema
@@ -123,10 +126,15 @@ class ChangeApplier:
         self.image_schema = cdc.conform_schema_of(schema)
         self.known = list(known_tables)
         self.root = root.rstrip("/")
+        self.compact_every = max(1, int(compact_every))
 
     @property
-    def state_root(self) -> str:
-        return f"{self.root}/state"
+    def versions_root(self) -> str:
+        return f"{self.root}/versions"
+
+    @property
+    def base_root(self) -> str:
+        return f"{self.root}/base"
 
     @property
     def ledger_root(self) -> str:
@@ -136,18 +144,32 @@ class ChangeApplier:
     def quarantine_root(self) -> str:
         return f"{self.root}/quarantine"
 
-    def _committed(self, spark: SparkSession, before: int | None = None) -> int | None:
-        ledger = read_batches(spark, self.ledger_root, LEDGER_SCHEMA).select("batch_id").distinct()
-        if before is not None:
-            ledger = ledger.where(F.col("batch_id") < before)
-        row = ledger.agg(F.max("batch_id")).first()
-        return None if row is None else row[0]
-
-    def _previous_state(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        last = self._committed(spark, before=batch_id)
-        if last is None:
-            return cdc.snapshot_versions(self.snapshot, self.key, self.cols)
-        return spark.read.parquet(f"{self.state_root}/batch_id={last}")
+    def _snapshot_versions(self) -> DataFrame:
+        return cdc.snapshot_versions(self.snapshot, self.key, self.cols)
+
+    def _finished(self, spark: SparkSession, also: int | None = None) -> DataFrame:
+        """Ids of finished batches (one row per batch), plus ``also`` if given."""
+        ids = read_batches(spark, self.ledger_root, LEDGER_SCHEMA).select("batch_id").distinct()
+        if also is not None:
+            ids = ids.unionByName(spark.range(also, also + 1).select(F.col("id").alias("batch_id"))).distinct()
+        return ids
+
+    def _merged(self, spark: SparkSession, also: int | None = None) -> DataFrame:
+        """Per-key versions: latest finished base plus later finished batches' versions."""
+        version_schema = self._snapshot_versions().schema
+        finished = self._finished(spark, also)
+        # A base counts only once its batch finished; the batch being compacted (``also``)
+        # may have left a base from a failed attempt, which must not be read.
+        bases = read_batches(spark, self.base_root, version_schema)
+        base_id = (bases.select("batch_id").distinct().join(self._finished(spark), "batch_id", "left_semi")
+                   .agg(F.max("batch_id")).first()[0])
+        if base_id is None:
+            base, after = self._snapshot_versions(), -1
+        else:
+            base, after = spark.read.parquet(f"{self.base_root}/batch_id={base_id}"), base_id
+        deltas = (read_batches(spark, self.versions_root, version_schema)
+                  .where(F.col("batch_id") > after).join(finished, "batch_id", "left_semi").drop("batch_id"))
+        return cdc.merge_versions(base.unionByName(deltas), self.key, self.cols)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -160,9 +182,11 @@ class ChangeApplier:
             "topic", "partition", "offset", F.lit(cdc.NO_KEY).alias("status"),
             F.col("value").cast("string").alias("value"))
         write_batch(rejected.unionByName(keyless), self.quarantine_root, batch_id)
-        versions = self._previous_state(spark, batch_id).unionByName(
-            cdc.change_versions(conformed, self.key, self.cols))
-        write_batch(cdc.merge_versions(versions, self.key, self.cols), self.state_root, batch_id)
+        versions = cdc.change_versions(conformed, self.key, self.cols)
+        # Reduced per key within the batch, so a key changed many times is stored once.
+        write_batch(cdc.merge_versions(versions, self.key, self.cols), self.versions_root, batch_id)
+        if (batch_id + 1) % self.compact_every == 0:
+            write_batch(self._merged(spark, also=batch_id), self.base_root, batch_id)
         record_ledger(batch, self.ledger_root, batch_id)
 
     def run(self, stream: DataFrame, checkpoint: str) -> None:
@@ -170,12 +194,7 @@ class ChangeApplier:
 
     def table(self, spark: SparkSession) -> DataFrame:
         """The keyed table after the last finished batch (the snapshot before any)."""
-        last = self._committed(spark)
-        if last is None:
-            state = cdc.snapshot_versions(self.snapshot, self.key, self.cols)
-        else:
-            state = spark.read.parquet(f"{self.state_root}/batch_id={last}")
-        return cdc.state_to_table(state, self.key, self.schema)
+        return cdc.state_to_table(self._merged(spark), self.key, self.schema)
 
     def quarantined(self, spark: SparkSession) -> DataFrame:
         schema = StructType.fromJson({"type": "struct", "fields": [
