@@ -196,6 +196,11 @@ class ChangeApplier:
         """The keyed table after the last finished batch (the snapshot before any)."""
         return cdc.state_to_table(self._merged(spark), self.key, self.schema)
 
+    def write_table(self, spark: SparkSession, path: str) -> DataFrame:
+        """Write the current table to ``path`` (a new location) and read it back."""
+        self.table(spark).write.mode("errorifexists").parquet(path)
+        return spark.read.parquet(path)
+
     def quarantined(self, spark: SparkSession) -> DataFrame:
         schema = StructType.fromJson({"type": "struct", "fields": [
             {"name": n, "type": t, "nullable": True, "metadata": {}} for n, t in [
