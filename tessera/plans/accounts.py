@@ -23,6 +23,15 @@ SCAN_WHERE_PUSHED_SQL = "SELECT name FROM account_snapshot WHERE age >= 20"
 
 DESCRIBED_TABLES = ("account_snapshot", "service_requests", "network_resources", "crm_cells")
 
+DESCRIBE_TABLES_SQL = """
+SELECT table_name, ordinal_position::INTEGER AS position, column_name,
+       CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string'
+                      WHEN 'DOUBLE' THEN 'double' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+                      ELSE lower(data_type) END AS data_type
+FROM information_schema.columns
+WHERE table_name IN ('account_snapshot', 'service_requests', 'network_resources', 'crm_cells')
+"""
+
 RULE_EXPORT_SCHEMA = ("rule_id bigint, rule_name string, specialty string, chk_sql string, "
                       "region_name string, district_name string")
 

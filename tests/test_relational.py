@@ -20,6 +20,7 @@ SQL_CASES = [
     (accounts.scan_where_pushed, accounts.SCAN_WHERE_PUSHED_SQL),
     (accounts.write_keyed_accounts, accounts.WRITE_KEYED_ACCOUNTS_SQL),
     (accounts.export_rules_ctrl_a, accounts.EXPORT_RULES_CTRL_A_SQL),
+    (accounts.describe_tables, accounts.DESCRIBE_TABLES_SQL),
 ]
 
 
