@@ -430,3 +430,17 @@ carried AS (SELECT op_type, "column", count(*)::BIGINT AS carried
 SELECT c.op_type, c."column", c.carried, t.changes
 FROM carried c JOIN totals t ON c.op_type IS NOT DISTINCT FROM t.op_type
 """
+
+
+def _csv_field_sql(c: str) -> str:
+    t = f"CAST({c} AS VARCHAR)"
+    return (f"coalesce(CASE WHEN regexp_matches({t}, '[,\"\\r\\n]') "
+            f"THEN '\"' || replace({t}, '\"', '\"\"') || '\"' ELSE {t} END, '')")
+
+
+CSV_LINE_SQL = "concat_ws(',', " + ", ".join(_csv_field_sql(c) for c in RENDERED_COLUMNS) + ")"
+
+RENDER_CHANGE_VALUES_SQL = ACCOUNT_CHANGES_SQL + f"""
+SELECT pos, {CSV_LINE_SQL} AS line
+FROM (SELECT *, CASE WHEN op_type = 'D' THEN '1' ELSE '0' END AS delete_state FROM conformed)
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import cdc, topics
-from tessera.plans.changes import CHANGE_TOPIC, RENDERED_COLUMNS
+from tessera.plans.changes import CHANGE_TOPIC, CSV_LINE_SQL, RENDERED_COLUMNS
 from tessera.plans.inputs import table
 from tessera.session import fresh_dir
 from tessera.streaming.sources import publish
@@ -63,6 +63,10 @@ FROM topic_records r JOIN starts ON r."partition" = starts."partition"
 WHERE r.topic = 'crm_cdc' AND r."offset" >= starts.s
 """
 
+PUBLISH_ACCOUNT_CHANGES_SQL = f"""
+SELECT 'account_out' AS topic, NULL::VARCHAR AS key, {CSV_LINE_SQL} AS value FROM account_snapshot
+"""
+
 
 def decode_topic_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of both topics once, with key and value as text."""

@@ -13,6 +13,7 @@ SQL_CASES = [
     (topics.latest_offsets_from_log, topics.LATEST_OFFSETS_FROM_LOG_SQL),
     (topics.offset_log_consistency, topics.OFFSET_LOG_CONSISTENCY_SQL),
     (topics.assigned_partition_replay, topics.ASSIGNED_PARTITION_REPLAY_SQL),
+    (topics.publish_account_changes, topics.PUBLISH_ACCOUNT_CHANGES_SQL),
 ]
 
 
