@@ -444,3 +444,22 @@ RENDER_CHANGE_VALUES_SQL = ACCOUNT_CHANGES_SQL + f"""
 SELECT pos, {CSV_LINE_SQL} AS line
 FROM (SELECT *, CASE WHEN op_type = 'D' THEN '1' ELSE '0' END AS delete_state FROM conformed)
 """
+
+
+def _text_map_sql(expr: str) -> str:
+    return (f"CASE WHEN json_type({expr}) = 'OBJECT' THEN map_from_entries(list_transform(json_keys({expr}), "
+            f"lambda k: {{'key': k, 'value': json_extract_string({expr}, '$.\"' || k || '\"')}})) END")
+
+
+_TS_SQL = ("CASE WHEN regexp_full_match(j->>'{f}', '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T][0-9:]{{8}}([.][0-9]{{1,6}})?') "
+           "THEN TRY_CAST(replace(j->>'{f}', 'T', ' ') AS TIMESTAMP) END")
+
+PARSE_CHANGE_ENVELOPES_SQL = CHANGE_MESSAGES_SQL + f"""
+SELECT "partition", "offset", status, tbl AS "table", op_type, op_ts,
+       {_TS_SQL.format(f="current_ts")} AS current_ts, pos,
+       CASE WHEN json_type(j->'primary_keys') = 'ARRAY' THEN CAST(j->'primary_keys' AS VARCHAR[]) END AS primary_keys,
+       {_text_map_sql("j->'tokens'")} AS tokens,
+       {_text_map_sql("j->'before'")} AS before,
+       {_text_map_sql("j->'after'")} AS after
+FROM env
+"""

@@ -23,6 +23,7 @@ SQL_CASES = [
     (ch.quarantine_by_status_daily, ch.QUARANTINE_BY_STATUS_DAILY_SQL),
     (ch.field_update_frequency, ch.FIELD_UPDATE_FREQUENCY_SQL),
     (ch.render_change_values, ch.RENDER_CHANGE_VALUES_SQL),
+    (ch.parse_change_envelopes, ch.PARSE_CHANGE_ENVELOPES_SQL),
 ]
 
 
