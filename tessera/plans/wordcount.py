@@ -33,6 +33,12 @@ FROM (SELECT unnest({SPLIT_TOKENS_SQL.format(c='description')}) AS word
 GROUP BY word
 """
 
+# With the default clock the folder day is the current UTC day.
+DAILY_REQUEST_WORD_COUNT_FOLDER_SQL = f"""
+SELECT strftime(timezone('UTC', now()), '%Y-%m-%d') AS day, word, n
+FROM ({DESCRIPTION_WORD_COUNT_SQL})
+"""
+
 
 def landing_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Case-sensitive count of every token over all landing lines."""

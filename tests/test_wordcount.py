@@ -46,3 +46,8 @@ def test_request_word_count_day_from_millis(spark, sf_dir, tmp_path):
     assert {r["day"] for r in got.select("day").distinct().collect()} == {"2026-03-30"}
     assert_same_rows(got.select("word", "n"), duck_over(sf_dir).sql(wc.DESCRIPTION_WORD_COUNT_SQL))
     assert got.where(F.col("n") <= 0).count() == 0
+
+
+def test_request_word_count_default_day_matches_sql(spark, sf_dir):
+    got = wc.daily_request_word_count_folder(spark, sf_dir)
+    assert_same_rows(got, duck_over(sf_dir).sql(wc.DAILY_REQUEST_WORD_COUNT_FOLDER_SQL), ["day", "word", "n"])
