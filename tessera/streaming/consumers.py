@@ -60,7 +60,12 @@ def delivered(spark: SparkSession, out: str) -> DataFrame:
 
 
 def count_values_per_hour(stream: DataFrame, out: str, checkpoint: str) -> None:
-    """Per micro-batch, count equal whole messages per publish hour (no tokenising)."""
+    """Per micro-batch, count equal whole messages per publish hour (no tokenising).
+
+    Copies of a record are removed within the micro-batch (a broker delivers each
+    offset once; an archive writes a record's copies into the same file).  Offset
+    ranges and the keyed state are unaffected by a copy in a later batch; a count is.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
         counts = (topics.distinct_records(batch)
                   .select(topics.hour_of().alias("batch_start"), F.col("value").cast("string").alias("value"))
