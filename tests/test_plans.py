@@ -52,3 +52,37 @@ def test_change_merge_has_one_shuffle(spark, small_dir):
     plan = _plan(changes.account_state_as_of(spark, small_dir))
     assert plan.count("Exchange hashpartitioning") == 1
     assert "partial_max_by" in plan
+
+
+@pytest.mark.parametrize("job", [
+    "audit_detail_selected_rows", "audit_rule_hit_rates", "route_audit_details", "validate_audit_rules",
+], ids=str)
+def test_audit_plans_have_no_python_or_pairs(spark, small_dir, job):
+    from tessera.plans import audits
+
+    plan = _plan(getattr(audits, job)(spark, small_dir))
+    for marker in FORBIDDEN:
+        assert marker not in plan
+
+
+@pytest.mark.parametrize("job", [cells.apply_cell_puts, changes.upsert_accounts_full_images,
+                                 changes.deleted_accounts_report], ids=lambda j: j.__name__)
+def test_keyed_updates_combine_map_side(spark, small_dir, job):
+    plan = _plan(job(spark, small_dir))
+    assert "partial_max_by" in plan
+
+
+def test_hot_key_is_combined_before_the_shuffle(spark):
+    from pyspark.sql import functions as F
+
+    from tessera.operators import keyed
+
+    # A third of the puts go to one cell; after the map-side combine each task sends it once.
+    puts = spark.range(30_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.col("id").cast("string")).alias("rowkey"),
+        F.lit("info").alias("family"), F.lit("q").alias("qualifier"),
+        F.col("id").cast("string").alias("value"), F.col("id").alias("seq"))
+    base = spark.createDataFrame([("hot", "info", "q", "old")], keyed.CELL_SCHEMA)
+    out = keyed.put_cells(base, puts, seq="seq")
+    assert out.where("rowkey = 'hot'").first().value == "29997"
+    assert out.count() == 20_001
