@@ -163,9 +163,9 @@ def upsert_accounts_full_images(spark: SparkSession, folder: str) -> DataFrame:
 def json_lines_field_census(spark: SparkSession, folder: str) -> DataFrame:
     """Messages carrying each top-level field, plus the count of lines that are not objects."""
     records = change_records(spark, folder)
-    fields = F.from_json(F.col("value").cast("string"), "map<string,string>")
-    keyed = records.select(F.when(fields.isNull(), F.array(F.lit(cdc.CORRUPT)))
-                           .otherwise(F.map_keys(fields)).alias("_keys"))
+    # Top-level keys only (no values are materialised); null when the line is not an object.
+    fields = F.array_distinct(F.json_object_keys(F.col("value").cast("string")))
+    keyed = records.select(F.when(fields.isNull(), F.array(F.lit(cdc.CORRUPT))).otherwise(fields).alias("_keys"))
     return keyed.select(F.explode("_keys").alias("field")).groupBy("field").agg(F.count(F.lit(1)).alias("messages"))
 
 
