@@ -70,9 +70,9 @@ def parse_changes(df: DataFrame, col: str = "value") -> DataFrame:
     # expression and pushed-down filter that uses a field, parsing each message many times.
     out = df.select("*", F.inline(F.array(F.struct(parsed.alias("_env")))))
     # The struct parser also flags objects with one wrongly shaped member; those are
-    # still objects, which a plain map parse confirms (only evaluated for flagged rows).
+    # still objects, which a scan of the top-level keys confirms (only for flagged rows).
     malformed = (F.col("_env").isNull()
-                 | (F.col(f"_env.{CORRUPT}").isNotNull() & F.from_json(text, "map<string,string>").isNull()))
+                 | (F.col(f"_env.{CORRUPT}").isNotNull() & F.json_object_keys(text).isNull()))
     status = F.when(malformed, F.lit(MALFORMED)).when(F.col("_env.table").isNull(), F.lit(NO_TABLE)).otherwise(CHANGE)
     out = out.withColumn("status", status)
     fields = []
