@@ -54,17 +54,20 @@ def zoneless_timestamp(c: Column) -> Column:
     return F.when(c.rlike(_TIMESTAMP_TEXT), c.try_cast("timestamp_ntz"))
 
 
-def parse_changes(df: DataFrame, col: str = "value") -> DataFrame:
+def parse_changes(df: DataFrame, col: str = "value", fields: Sequence[str] = ENVELOPE_COLUMNS) -> DataFrame:
     """Unpack each message into envelope columns and a ``status``.
 
     ``status`` is ``malformed`` when the text is not a JSON object, ``no_table`` for an
     object without a ``table`` (such as a schema announcement), else ``change``.
     Row images become ``map<string,string>`` (numbers keep their JSON text, JSON null
     is a null value).  Malformed rows have null envelope columns.  Other input columns
-    are kept.
+    are kept.  ``fields`` limits the envelope columns parsed and returned (``table``
+    is always parsed); leaving out the row images makes the parse much cheaper.
     """
+    wanted = [n for n in ENVELOPE_COLUMNS if n in set(fields) | {"table"}]
+    schema = StructType([ENVELOPE_SCHEMA[n] for n in wanted] + [ENVELOPE_SCHEMA[CORRUPT]])
     text = F.col(col).cast("string")
-    parsed = F.from_json(text, ENVELOPE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    parsed = F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
     # One row in, one row out.  Producing the parsed envelope from a generator keeps the
     # parse in one place: the optimizer would otherwise copy the from_json call into every
     # expression and pushed-down filter that uses a field, parsing each message many times.
@@ -75,13 +78,13 @@ def parse_changes(df: DataFrame, col: str = "value") -> DataFrame:
                  | (F.col(f"_env.{CORRUPT}").isNotNull() & F.json_object_keys(text).isNull()))
     status = F.when(malformed, F.lit(MALFORMED)).when(F.col("_env.table").isNull(), F.lit(NO_TABLE)).otherwise(CHANGE)
     out = out.withColumn("status", status)
-    fields = []
-    for name in ENVELOPE_COLUMNS:
+    columns = []
+    for name in wanted:
         value = F.col(f"_env.{name}")
         if name in ("op_ts", "current_ts"):
             value = zoneless_timestamp(value)
-        fields.append(F.when(F.col("status") != MALFORMED, value).alias(name))
-    return out.select(*[c for c in df.columns], "status", *fields)
+        columns.append(F.when(F.col("status") != MALFORMED, value).alias(name))
+    return out.select(*[c for c in df.columns], "status", *columns)
 
 
 def route_changes(changes: DataFrame, known_tables: Iterable[str]) -> DataFrame:

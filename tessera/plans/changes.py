@@ -43,9 +43,11 @@ def change_records(spark: SparkSession, folder: str, dedup: bool = True) -> Data
     return records.distinct() if dedup else records
 
 
-def routed_changes(spark: SparkSession, folder: str, dedup: bool = True) -> DataFrame:
+def routed_changes(spark: SparkSession, folder: str, dedup: bool = True,
+                   fields=cdc.ENVELOPE_COLUMNS) -> DataFrame:
     """Parsed and routed change messages with ``status`` and ``target``."""
-    return cdc.route_changes(cdc.parse_changes(change_records(spark, folder, dedup)), KNOWN_TARGETS)
+    parsed = cdc.parse_changes(change_records(spark, folder, dedup), fields=fields)
+    return cdc.route_changes(parsed, KNOWN_TARGETS)
 
 
 def account_changes(spark: SparkSession, folder: str, dedup: bool = True) -> DataFrame:
@@ -69,7 +71,7 @@ def parse_change_envelopes(spark: SparkSession, folder: str) -> DataFrame:
 
 def classify_change_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Message counts by status and routed target (producer retries count again)."""
-    return (routed_changes(spark, folder)
+    return (routed_changes(spark, folder, fields=("table",))
             .withColumn("target", F.when(F.col("status").isin(cdc.CHANGE, cdc.UNKNOWN_TABLE), F.col("target")))
             .groupBy("status", "target").agg(F.count(F.lit(1)).alias("n")))
 
@@ -99,7 +101,7 @@ def render_change_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def change_field_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Top-level and nested fields of each change message; null when absent or unparsable."""
-    parsed = cdc.parse_changes(change_records(spark, folder))
+    parsed = cdc.parse_changes(change_records(spark, folder), fields=("op_type", "before", "after"))
     ok = F.col("status") != cdc.MALFORMED
     return parsed.select(
         "partition", "offset",
@@ -171,13 +173,14 @@ def json_lines_field_census(spark: SparkSession, folder: str) -> DataFrame:
 
 def changes_per_table_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily message volume per source table (as written) and operation, by commit day."""
-    routed = routed_changes(spark, folder).where(F.col("status").isin(cdc.CHANGE, cdc.UNKNOWN_TABLE))
+    routed = (routed_changes(spark, folder, fields=("op_type", "op_ts"))
+              .where(F.col("status").isin(cdc.CHANGE, cdc.UNKNOWN_TABLE)))
     return (routed.select(F.to_date("op_ts").alias("day"), "table", "op_type")
             .groupBy("day", "table", "op_type").agg(F.count(F.lit(1)).alias("n")))
 
 
 def _delays(spark: SparkSession, folder: str) -> DataFrame:
-    parsed = (cdc.parse_changes(change_records(spark, folder))
+    parsed = (cdc.parse_changes(change_records(spark, folder), fields=("op_ts", "pos"))
               .where((F.col("status") == cdc.CHANGE) & F.col("op_ts").isNotNull()))
     micros = F.expr("timestampdiff(MICROSECOND, op_ts, `timestamp`)")
     return parsed.withColumn("delay_seconds", micros / F.lit(1_000_000.0))
@@ -209,7 +212,8 @@ def duplicate_messages(spark: SparkSession, folder: str) -> DataFrame:
     (message, partition, offset) avoids a distinct aggregate.
     """
     records = change_records(spark, folder, dedup=False)
-    parsed = cdc.parse_changes(records).where((F.col("status") == cdc.CHANGE) & F.col("pos").isNotNull())
+    parsed = (cdc.parse_changes(records, fields=("pos",))
+              .where((F.col("status") == cdc.CHANGE) & F.col("pos").isNotNull()))
     per_offset = (parsed.select("pos", F.sha2(F.col("value"), 256).alias("digest"), "partition", "offset")
                   .groupBy("pos", "digest", "partition", "offset").agg(F.count(F.lit(1)).alias("_rows")))
     per_value = per_offset.groupBy("pos", "digest").agg(F.sum("_rows").alias("copies"),
