@@ -50,9 +50,13 @@ def routed_changes(spark: SparkSession, folder: str, dedup: bool = True,
     return cdc.route_changes(parsed, KNOWN_TARGETS)
 
 
+# Envelope fields that applying a change needs.
+CHANGE_FIELDS = ("op_type", "pos", "before", "after")
+
+
 def account_changes(spark: SparkSession, folder: str, dedup: bool = True) -> DataFrame:
     """Messages with status ``change`` to the account target."""
-    return routed_changes(spark, folder, dedup).where(F.col("status") == cdc.CHANGE)
+    return routed_changes(spark, folder, dedup, fields=CHANGE_FIELDS).where(F.col("status") == cdc.CHANGE)
 
 
 def conformed_account_changes(spark: SparkSession, folder: str, dedup: bool = True) -> DataFrame:
@@ -228,7 +232,7 @@ def quarantine_by_status_daily(spark: SparkSession, folder: str) -> DataFrame:
     whose image has no usable ``ID``, ``no_key``; archive repeats count once.  A rising
     count of one status points at a problem in the upstream feed.
     """
-    routed = routed_changes(spark, folder)
+    routed = routed_changes(spark, folder, fields=CHANGE_FIELDS)
     conformed = cdc.conform_to_schema(routed, image_schema(spark, folder))
     status = F.when((F.col("status") == cdc.CHANGE) & F.col(ACCOUNT_KEY).isNull(), F.lit(cdc.NO_KEY)).otherwise(
         F.col("status"))

@@ -179,7 +179,8 @@ class ChangeApplier:
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         # Parsing again for each output is cheaper than caching the parsed images.
-        routed = cdc.route_changes(cdc.parse_changes(batch), self.known)
+        routed = cdc.route_changes(cdc.parse_changes(batch, fields=("op_type", "pos", "before", "after")),
+                                   self.known)
         conformed = cdc.conform_to_schema(routed.where(F.col("status") == cdc.CHANGE), self.image_schema)
         rejected = routed.where(F.col("status") != cdc.CHANGE).select(
             "topic", "partition", "offset", "status", F.col("value").cast("string").alias("value"))
