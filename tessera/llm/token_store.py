@@ -1,10 +1,12 @@
 """A keyed store of token ids: raw id files, and an index with constant-time access.
 
 Files of a store
-    ``ids-*.bin``    ids of consecutive documents, little-endian unsigned 32-bit, nothing else
+    ``ids-*.bin``    ids of consecutive documents, little-endian and unsigned, nothing else; 16 bits
+                     wide if the vocabulary allows it, else 32
     ``index-*.npz``  a minimal perfect hash over the document keys of one bucket, with a
                      fingerprint, file, offset and length for each document
-    ``files``        a small Parquet table: the id files in key order, with the ids before each
+    ``files``        a small Parquet table: the id files in key order, with the ids before each and
+                     their width
 
 A key's bucket is its hash; the perfect hash gives its slot there without comparing keys, and the
 stored fingerprint tells keys apart that the store doesn't hold.
@@ -91,6 +93,7 @@ def write_store(docs: DataFrame, folder: str, key: str = "doc_id", text: str = "
     spark = docs.sparkSession
     path = vocabulary or default_vocabulary()
     end = end_id.to_bytes(ID_BYTES, "little")
+    width = 2 if max(encoder(path).library.get_vocab_size(), end_id + 1) <= 1 << 16 else ID_BYTES
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, encode, at, out = TaskContext.get().partitionId(), encoder(path).encode, 0, None
@@ -105,7 +108,7 @@ def write_store(docs: DataFrame, folder: str, key: str = "doc_id", text: str = "
             lengths = []
             for body in batch.column(2):
                 ids = encode(body.as_py()) + end
-                out.write(ids)
+                out.write(np.frombuffer(ids, "<u4").astype(f"<u{width}").tobytes())
                 lengths.append(len(ids) // ID_BYTES)
             ends = at + np.cumsum(lengths)
             yield pa.RecordBatch.from_arrays(
@@ -129,7 +132,7 @@ def write_store(docs: DataFrame, folder: str, key: str = "doc_id", text: str = "
     files = files.sort_values("part", ignore_index=True)
     files["before"] = files["n_ids"].cumsum() - files["n_ids"]
     buckets = max(1, -(-int(files["n_keys"].sum()) // bucket_keys))
-    files["buckets"] = buckets
+    files["buckets"], files["width"] = buckets, width
     numbered = {name: i for i, name in enumerate(files["file"])}
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,12 +160,13 @@ def write_store(docs: DataFrame, folder: str, key: str = "doc_id", text: str = "
 
     (written.withColumn("bucket", F.pmod("number", F.lit(buckets)).cast("int")).drop("part")
             .repartition(buckets, "bucket").mapInArrow(index, "bucket int").write.parquet(f"{folder}/buckets"))
-    schema = "part int, file string, n_ids long, n_keys long, before long, buckets int"
+    schema = "part int, file string, n_ids long, n_keys long, before long, buckets int, width int"
     spark.createDataFrame(files.astype(object).values.tolist(), schema).coalesce(1).write.parquet(f"{folder}/files")
 
 
 def read_store(keys: DataFrame, folder: str, key: str = "doc_id") -> DataFrame:
-    """Look up each row's key: adds ``start``, ``n_tokens`` and ``ids``, a row for each document found.
+    """Look up each row's key: adds ``start``, ``n_tokens`` and ``ids`` (little-endian unsigned
+    32-bit), a row for each document found.
 
     ``start`` counts the ids of all documents before it in the store.  Keys that the store doesn't
     hold give no row; pass each key once, or its documents come once for each time.
@@ -173,6 +177,7 @@ def read_store(keys: DataFrame, folder: str, key: str = "doc_id") -> DataFrame:
     if files.empty:
         return spark.createDataFrame([], f"`{key}` {kind}, start long, n_tokens long, ids binary")
     names, before, buckets = files["file"].tolist(), files["before"].to_numpy(np.int64), int(files["buckets"][0])
+    width = int(files["width"][0])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = open_store(folder)
@@ -208,7 +213,8 @@ def read_store(keys: DataFrame, folder: str, key: str = "doc_id") -> DataFrame:
             for shard, offset, length in zip(*at):
                 if shard != current:
                     source, current = store.open_input_file(f"{root}/{names[shard]}"), shard
-                found.append(source.read_at(length * ID_BYTES, offset * ID_BYTES))
+                ids = np.frombuffer(source.read_at(length * width, offset * width), f"<u{width}")
+                found.append(ids.astype("<u4").tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(before[np.array(at[0], np.int64)] + np.array(at[1], np.int64), pa.int64()),
                  batch.column("length"), pa.array(found, pa.binary())], names=[key, "start", "n_tokens", "ids"])
