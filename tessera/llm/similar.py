@@ -24,9 +24,8 @@ from functools import lru_cache
 from math import erf, sqrt
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.words import as_bytes, mix, window_hashes, word_hashes
@@ -134,6 +133,13 @@ def describe_sets(docs: DataFrame, size: int, percent: int, key: str, text: str)
         describe, "id long, n_shingles long, set_a long, set_b long, numbers array<long>, sketch array<long>")
 
 
+def may_link(one: str, two: str, percent: int) -> Column:
+    """False if the sketches of two sets prove that they differ in too many shingles to link."""
+    total = F.col(f"{one}.n_shingles") + F.col(f"{two}.n_shingles")
+    parities = F.zip_with(f"{one}.sketch", f"{two}.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return (100 + percent) * F.aggregate(parities, F.lit(0), lambda x, y: x + y) <= (100 - percent) * total
+
+
 def verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose sets are similar enough, computed from their texts."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,7 +205,10 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
     entries = heads.select(F.explode("numbers").alias("number"), "id").repartition("number")
     meeting = entries.groupBy("number").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     met = written("met", entries.join(meeting, "number").select("number", "id", "first"))
-    candidates = met.where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
+    one, two = (sets.select("id", "n_shingles", "sketch").alias(x) for x in ("one", "two"))
+    candidates = (met.where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
+                     .join(one, F.col("a") == F.col("one.id")).join(two, F.col("b") == F.col("two.id"))
+                     .where(may_link("one", "two", percent)).select("a", "b"))
     texts = written("texts", docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
                                  .join(met.select("id").distinct(), "id", "left_semi"))
     links = written("links", verified(candidates, texts, size, percent))
@@ -211,11 +220,9 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
     several = labelled.groupBy("number").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("number")
     open_entries = written("open", labelled.join(several, "number").join(sets.select("id", "n_shingles", "sketch"), "id"))
     one, two = open_entries.alias("one"), open_entries.alias("two")
-    total = F.col("one.n_shingles") + F.col("two.n_shingles")
-    differ = F.aggregate(F.zip_with("one.sketch", "two.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
     across = (one.join(two, (F.col("one.number") == F.col("two.number")) & (F.col("one.component") < F.col("two.component"))
                        & (F.col("one.id") != F.col("two.first")) & (F.col("two.id") != F.col("one.first"))
-                       & ((100 + percent) * differ <= (100 - percent) * total))
+                       & may_link("one", "two", percent))
                  .select(F.col("one.id").alias("a"), F.col("two.id").alias("b")).distinct())
     more = written("more", verified(across, texts, size, percent))
     if not more.isEmpty():
