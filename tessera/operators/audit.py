@@ -57,7 +57,8 @@ def load_rules(rules: DataFrame, sql_col: str, fixed_cols: Sequence[str] = (),
 def rule_query(spark: SparkSession, rule: Rule) -> DataFrame:
     """The rule's statement as a DataFrame, wrapped as a subquery so only a query is accepted."""
     text = rule.sql.strip().rstrip(";")
-    return spark.sql(f"SELECT * FROM ({text}) AS rule_{abs(int(rule.rule_id))}")
+    # The line break ends a trailing comment before the bracket.
+    return spark.sql(f"SELECT * FROM ({text}\n) AS rule_{abs(int(rule.rule_id))}")
 
 
 def check_rules(spark: SparkSession, rules: Sequence[Rule], needed: Sequence[str]) -> list[RuleCheck]:
@@ -73,8 +74,7 @@ def check_rules(spark: SparkSession, rules: Sequence[Rule], needed: Sequence[str
                 raise ValueError(f"rule query does not return {', '.join(missing)}")
             checks.append(RuleCheck(rule, True, None))
         except Exception as exc:  # analysis errors of any kind make the rule invalid
-            message = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
-            checks.append(RuleCheck(rule, False, message[:500]))
+            checks.append(RuleCheck(rule, False, str(exc).strip() or type(exc).__name__))
     return checks
 
 

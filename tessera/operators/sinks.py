@@ -15,13 +15,15 @@ class PartitionWriter(Protocol):
 
     def close(self) -> None: ...
 
+    def abort(self) -> None: ...
+
 
 def write_partitions(df: DataFrame, open_writer: Callable[[int], PartitionWriter]) -> None:
     """Send every row to an external store, opening one connection per partition.
 
     ``open_writer(partition_id)`` runs on the executor that owns the partition, so a
     connection is never shipped from the driver and each task reuses one connection
-    for all its rows.
+    for all its rows.  A writer publishes on ``close``; after a failure it is aborted instead.
     """
     def run(rows: Iterable[Row]) -> None:
         from pyspark import TaskContext
@@ -30,8 +32,10 @@ def write_partitions(df: DataFrame, open_writer: Callable[[int], PartitionWriter
         try:
             for row in rows:
                 writer.send(row)
-        finally:
-            writer.close()
+        except BaseException:
+            writer.abort()
+            raise
+        writer.close()
 
     df.foreachPartition(run)
 
@@ -63,6 +67,11 @@ class JsonLinesWriter:
         self._out.close()
         self._fs.move(self._tmp, self._final)
 
+    def abort(self) -> None:
+        """Drop what this attempt has written."""
+        self._out.close()
+        self._fs.delete_file(self._tmp)
+
 
 def json_lines_writer(folder: str) -> Callable[[int], PartitionWriter]:
     """Factory for :class:`JsonLinesWriter` connections under ``folder``."""

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.times import start_of_hour
+
 RECORD_KEY = ["topic", "partition", "offset"]
 
 # Offset-log lines: fields separated by a comma (optionally padded) or by white space.
@@ -35,7 +37,7 @@ def distinct_records(records: DataFrame) -> DataFrame:
 
 def hour_of(ts: str = "timestamp") -> F.Column:
     """Publish hour a record belongs to (timestamp truncated to the hour)."""
-    return F.date_trunc("hour", F.col(ts)).cast("timestamp_ntz")
+    return start_of_hour(ts)
 
 
 def offset_ranges(records: DataFrame, by: Sequence[str] = ("topic", "partition")) -> DataFrame:

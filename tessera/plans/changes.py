@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tessera.functions.times import seconds_between
 from tessera.operators import cdc, keyed
 from tessera.plans.inputs import table
 from tessera.session import fresh_dir
@@ -186,8 +187,7 @@ def changes_per_table_daily(spark: SparkSession, folder: str) -> DataFrame:
 def _delays(spark: SparkSession, folder: str) -> DataFrame:
     parsed = (cdc.parse_changes(change_records(spark, folder), fields=("op_ts", "pos"))
               .where((F.col("status") == cdc.CHANGE) & F.col("op_ts").isNotNull()))
-    micros = F.expr("timestampdiff(MICROSECOND, op_ts, `timestamp`)")
-    return parsed.withColumn("delay_seconds", micros / F.lit(1_000_000.0))
+    return parsed.withColumn("delay_seconds", seconds_between("op_ts", "timestamp"))
 
 
 def late_change_records(spark: SparkSession, folder: str, threshold_seconds: float = 3600.0) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.times import seconds_between
 from tessera.functions import strip_space
 from tessera.operators.relational import intersection, subtract, union_all, where_in
 from tessera.plans.inputs import table
@@ -94,7 +95,7 @@ def open_requests_by_region(spark: SparkSession, folder: str) -> DataFrame:
 def request_resolution_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Mean hours from creation to closing of closed requests per region and type."""
     sr_type = F.lower(strip_space("sr_type"))
-    hours = F.expr("timestampdiff(MICROSECOND, created_at, closed_at)") / F.lit(3_600_000_000.0)
+    hours = seconds_between("created_at", "closed_at") / F.lit(3600.0)
     return (table(spark, folder, "service_requests")
             .where(F.col("closed_at").isNotNull())
             .select("region_name", F.when(sr_type != "", sr_type).alias("sr_type"), hours.alias("h"))

@@ -84,6 +84,7 @@ def export_delimited(df: DataFrame, path: str, sep: str = CTRL_A) -> str:
     """
     (df.write.mode("overwrite")
        .option("sep", sep)
+       .option("lineSep", "\n")
        .option("quoteAll", "false")
        .option("escape", '"')
        .option("ignoreLeadingWhiteSpace", "false")
@@ -98,6 +99,7 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType | str, sep
     """Read a folder written by :func:`export_delimited`, fields taken by position."""
     return (spark.read.schema(schema)
             .option("sep", sep)
+            .option("lineSep", "\n")
             .option("escape", '"')
             .option("multiLine", "true")
             .option("ignoreLeadingWhiteSpace", "false")

@@ -103,34 +103,24 @@ def test_render_quotes_and_orders(spark):
     assert got == ['1,"x,y",,0', '2,"say ""hi""",3,1']
 
 
-def test_sample_change_records_to_one_target(spark):
-    # Made-up change records in the envelope's shape: an insert, two updates and one with lower-case keys.
-    def msg(op, pos, before, after):
-        env = {"table": "TEST.STEST1", "op_type": op, "op_ts": "2018-08-24 02:09:31.000000",
-               "current_ts": "2018-08-24T10:09:36.000000", "pos": f"{pos:020d}"}
-        if before is not None:
-            env["before"] = before
-        env["after"] = after
-        return json.dumps(env)
+def test_late_insert_does_not_undo_an_update(spark):
+    # Made-up change records: the rename of badge 71 has the higher position but comes first.
+    def message(op, pos, **image):
+        return json.dumps({"table": "LAB.BADGES", "op_type": op, "op_ts": "2026-03-09 17:20:00.000000", "pos": f"{pos:020d}", "after": image})
 
-    messages = [msg("I", 2300, None, {"ID": 2, "NAME": "C"}),
-                msg("U", 3047, {"ID": 1, "NAME": "A"}, {"ID": 1, "NAME": "A"}),
-                msg("U", 3047, {"ID": 1, "NAME": "A"}, {"id": 1, "name": "A"}),
-                msg("U", 3354, {"ID": 1, "NAME": "A"}, {"ID": 1, "NAME": "A"})]
     schema = StructType([StructField("id", IntegerType()), StructField("name", StringType()),
                          StructField("delete_state", StringType()), StructField("last_pos", StringType())])
-    df = spark.createDataFrame([(m,) for m in messages] + [('{"type": "object", "properties": {}}',)], "value string")
-    routed = cdc.route_changes(cdc.parse_changes(df), ["stest1"])
-    assert sorted(r.status for r in routed.collect()) == ["change"] * 4 + ["no_table"]
+    messages = [message("U", 880, ID=71, NAME="Ines"), message("I", 610, id=71, name="Inez"), message("I", 745, ID=90, NAME="Olu")]
+    df = spark.createDataFrame([(m,) for m in messages], "value string")
+    routed = cdc.route_changes(cdc.parse_changes(df), ["badges"])
     conformed = cdc.conform_to_schema(routed.where(F.col("status") == "change"), cdc.conform_schema_of(schema))
     out = cdc.apply_changes(spark.createDataFrame([], schema), conformed, "id", schema)
-    assert sorted((r.id, r.name, r.delete_state) for r in out.collect()) == [(1, "A", "0"), (2, "C", "0")]
+    assert sorted((r.id, r.name, r.delete_state) for r in out.collect()) == [(71, "Ines", "0"), (90, "Olu", "0")]
 
 
-def test_offset_log_sample_positions(spark):
+def test_latest_offsets_take_the_last_line_of_a_partition(spark):
     from tessera.operators import topics
 
-    lines = ["ogg,3,53,55", "ogg,0,29,29", "ogg,1,5,5", "ogg,4,45,46", "ogg,2,5,5"]
-    log = spark.createDataFrame([(i + 1, v) for i, v in enumerate(lines)], "line_no bigint, value string")
+    log = spark.createDataFrame([(1, "meters,0,0,120"), (2, "meters,1,0,7"), (3, "meters,0,120,121")], "line_no bigint, value string")
     got = {r.partition: (r.from_position, r.position) for r in topics.latest_offsets(topics.parse_offset_log(log)).collect()}
-    assert got == {0: (29, 29), 1: (5, 5), 2: (5, 5), 3: (53, 55), 4: (45, 46)}
+    assert got == {0: (120, 121), 1: (0, 7)}

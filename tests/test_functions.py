@@ -73,17 +73,32 @@ def test_projections_literals_and_limits(spark):
 def test_sources_and_catalog(spark, tmp_path):
     (tmp_path / "lines.txt").write_text("a b\n\nc\n")
     assert [r.value for r in read_lines(spark, str(tmp_path / "lines.txt")).collect()] == ["a b", "", "c"]
-    (tmp_path / "people.json").write_text('{"name":"Michael","age":29}\n{"name":"Andy","age":30}\n{x\n')
+    (tmp_path / "people.json").write_text('{"name":"Noor","age":61}\n{"name":"Teo","age":47}\n{x\n')
     people = read_json(spark, str(tmp_path / "people.json")).cache()
-    assert {r.name for r in people.where("age > 20").collect()} == {"Michael", "Andy"}
+    assert {r.name for r in people.where("age > 20").collect()} == {"Noor", "Teo"}
     assert people.where("_corrupt_record is not null").count() == 1
-    strings = spark.createDataFrame([('{"k": 69}',), ('{"k": 1}',)], "props string")
-    assert sorted(r.k for r in json_strings_to_table(strings, "props").collect()) == [1, 69]
-    assert [r.k for r in json_strings_to_table(strings, "props", "k int").collect()] == [69, 1]
-    people_rows = from_rows(spark, [("mike", 24), ("joe", 34), ("jack", 55)], "name string, age int")
+    strings = spark.createDataFrame([('{"k": 512}',), ('{"k": 1}',)], "props string")
+    assert sorted(r.k for r in json_strings_to_table(strings, "props").collect()) == [1, 512]
+    assert [r.k for r in json_strings_to_table(strings, "props", "k int").collect()] == [512, 1]
+    people_rows = from_rows(spark, [("ada", 18), ("bo", 43), ("cy", 72)], "name string, age int")
     got = sql_over_global_views(spark, "SELECT name FROM global_temp.people_v WHERE age > 30", people_v=people_rows)
-    assert {r.name for r in got.collect()} == {"joe", "jack"}
+    assert {r.name for r in got.collect()} == {"bo", "cy"}
     assert read_table(spark, "global_temp.people_v").count() == 3
     assert "default" in [r[0] for r in list_catalog(spark).collect()]
     people_rows.write.parquet(str(tmp_path / "pq"))
     assert read_source(spark, "parquet", path=str(tmp_path / "pq")).count() == 3
+
+
+def test_times_do_not_depend_on_the_session_zone(spark):
+    from tessera.functions.times import seconds_between, start_of_hour
+
+    # Clocks in New York skip the hour after 2026-03-08 02:00.
+    df = spark.sql("SELECT TIMESTAMP_NTZ'2026-03-08 01:30:00' AS a, TIMESTAMP_NTZ'2026-03-08 02:45:00.5' AS b")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            row = df.select(seconds_between("a", "b").alias("s"), start_of_hour("b").cast("string").alias("h")).first()
+            assert (row.s, row.h) == (4500.5, "2026-03-08 02:00:00")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

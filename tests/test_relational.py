@@ -32,10 +32,12 @@ def test_job_matches_sql(spark, request, folder_fixture, job, sql):
 
 
 def test_means_on_small_inputs(spark):
-    pairs = spark.createDataFrame([(x,) for x in [4, 37, 18, 8, 41, 44, 25, 21, 44, 26]], "x int")
-    assert rel.truncated_mean(pairs, "x").first()[0] == 26.0
-    nums = spark.createDataFrame([(x,) for x in [0, 10, 20, 30, 40]], "x int")
-    assert rel.positive_mean(nums, "x").first()[0] == 20.0
+    pairs = spark.createDataFrame([(x,) for x in [11, 6, 90]], "x int")
+    assert rel.truncated_mean(pairs, "x").first()[0] == 35.0
+    nums = spark.createDataFrame([(x,) for x in [0, 7, 14, 21]], "x int")
+    assert rel.positive_mean(nums, "x").first()[0] == 10.0
+    large = spark.createDataFrame([(2**62 + 1,), (1,)], "x bigint")
+    assert rel.truncated_mean(large, "x").first()[0] == float(2**61 + 1)
     mixed = spark.createDataFrame([(x,) for x in [-10, 0, 3, 4]], "x int")
     assert tuple(rel.usage_means(mixed, "x").first()) == (0.0, 1.0)
     neg = spark.createDataFrame([(x,) for x in [-3, -4]], "x int")
