@@ -38,6 +38,8 @@ RICH = 3
 POOR_COST = 30
 #: 64-bit words of the parity sketch, which bounds from below how many shingles two sets differ in.
 SKETCH_WORDS = 16
+#: Bits of the map that keeps texts without a candidate pair out of the shuffle.
+FILTER_BITS = 1 << 25
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -115,22 +117,51 @@ def sketch(hashes: np.ndarray) -> np.ndarray:
     return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
 
 
-def describe_sets(docs: DataFrame, size: int, percent: int, key: str, text: str) -> DataFrame:
-    """For each document: its set's size, a 128-bit hash of the set, its index numbers and its sketch."""
+def set_hash(hashes: np.ndarray) -> tuple[int, int]:
+    """128 bits that tell sets apart, as two signed numbers."""
+    return tuple(int(mix(hashes ^ np.uint64(i)).sum().view(np.int64)) for i in (1, 2))
+
+
+def describe_sets(docs: DataFrame, size: int) -> DataFrame:
+    """For each row of ``id, text``: its set's size, a 128-bit hash of the set and its sketch."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for text in batch.column("text"):
+                hashes = shingles(as_bytes(text), size)
+                found.append((len(hashes), *set_hash(hashes), sketch(hashes)))
+            lengths, set_a, set_b, sketches = zip(*found) if found else ([],) * 4
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), *(pa.array(x, pa.int64()) for x in (lengths, set_a, set_b)), pa.array(sketches, pa.list_(pa.int64()))],
+                names=["id", "n_shingles", "set_a", "set_b", "sketch"])
+
+    return docs.mapInArrow(describe, "id long, n_shingles long, set_a long, set_b long, sketch array<long>")
+
+
+def index_entries(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``number, id``: what the sets of ``id, text`` are found by.
+
+    Of equal sets that one task reads only the first is indexed, so a text with very many copies
+    brings at most one set of entries from each task.
+    """
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
+                ids, numbers = [], []
                 rows = batch.slice(at, 1000)
-                sets = [shingles(as_bytes(x), size) for x in rows.column(1)]
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), pa.array(map(len, sets), pa.int64()),
-                     *(pa.array(np.array([mix(s ^ np.uint64(i)).sum() for s in sets], np.uint64).view(np.int64)) for i in (1, 2)),
-                     pa.array([index_numbers(s, percent).view(np.int64) for s in sets], pa.list_(pa.int64())),
-                     pa.array(map(sketch, sets), pa.list_(pa.int64()))],
-                    names=["id", "n_shingles", "set_a", "set_b", "numbers", "sketch"])
+                for key, text in zip(rows.column("id").to_pylist(), rows.column("text")):
+                    hashes = shingles(as_bytes(text), size)
+                    if (known := set_hash(hashes)) not in seen:
+                        seen.add(known)
+                        ids.append(key)
+                        numbers.append(index_numbers(hashes, percent).view(np.int64))
+                if ids:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.concatenate(numbers)), pa.array(np.repeat(np.array(ids, np.int64), [len(x) for x in numbers]))],
+                        names=["number", "id"])
 
-    return docs.select(F.col(key).cast("long").alias("id"), text).mapInArrow(
-        describe, "id long, n_shingles long, set_a long, set_b long, numbers array<long>, sketch array<long>")
+    return docs.where("id is not null").mapInArrow(index, "number long, id long")
 
 
 def may_link(one: str, two: str, percent: int) -> Column:
@@ -140,23 +171,39 @@ def may_link(one: str, two: str, percent: int) -> Column:
     return (100 + percent) * F.aggregate(parities, F.lit(0), lambda x, y: x + y) <= (100 - percent) * total
 
 
-def verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id may be among ``ids``: all of those, and few others.
+
+    The ids set bits of a map of fixed size (4 MB), which every task gets, so that other texts need not
+    be shuffled.  With far more than ``FILTER_BITS`` ids the map fills up and lets all texts pass.
+    """
+    def place(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+
+    maps = (ids.select(F.shiftright(place("id"), 15).alias("part"), place("id").bitwiseAND(F.lit(32767)).alias("bit"))
+               .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")))
+    bit = place("id").bitwiseAND(F.lit(32767))
+    byte = F.conv(F.hex(F.substring("bits", (F.shiftright(bit, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return (docs.join(F.broadcast(maps), F.shiftright(place("id"), 15) == F.col("part"))
+                .where(F.getbit(byte, bit.bitwiseAND(F.lit(7)).cast("int")) == 1).select("id", "text"))
+
+
+def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose sets are similar enough, computed from their texts."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, other = None, None
         for batch in batches:
             good = []
-            for b, one, two in zip(batch.column("b").to_pylist(), batch.column("text_a"), batch.column("text_b")):
-                if b != last:
-                    last, other = b, shingles(as_bytes(two), size)
+            for one, two in zip(batch.column("text_a"), batch.column("text_b")):
+                if two != last:
+                    last, other = two, shingles(as_bytes(two), size)
                 own = shingles(as_bytes(one), size)
                 common = len(np.intersect1d(own, other, assume_unique=True))
                 good.append(100 * common >= percent * (len(own) + len(other) - common))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    joined = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-                   .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
-    return joined.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
+    one, two = (texts_of(docs, pairs.select(F.col(x).alias("id"))).toDF(x, f"text_{x}") for x in ("a", "b"))
+    return pairs.join(one, "a").join(two, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -199,34 +246,41 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
         table.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    sets = written("sets", describe_sets(docs, size, percent, key, text))
-    classes = written("classes", sets.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("id").alias("class")))
-    heads = sets.join(classes.select(F.col("class").alias("id")), "id", "left_semi")
-    entries = heads.select(F.explode("numbers").alias("number"), "id").repartition("number")
+    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    sets = written("sets", describe_sets(texts, size))
+    named = sets.where("n_shingles > 0 and id is not null")
+    classes = written("classes", named.groupBy("set_a", "set_b").agg(F.min("id").alias("class")))
+    members = written("members", named.join(classes, ["set_a", "set_b"]).select("id", "class").distinct())
+    traits = sets.select("id", "n_shingles", "sketch")
+
+    # Every set is compared with the first one that it shares a number with.
+    entries = index_entries(texts, size, percent).repartition("number")
     meeting = entries.groupBy("number").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    met = written("met", entries.join(meeting, "number").select("number", "id", "first"))
-    one, two = (sets.select("id", "n_shingles", "sketch").alias(x) for x in ("one", "two"))
-    candidates = (met.where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
-                     .join(one, F.col("a") == F.col("one.id")).join(two, F.col("b") == F.col("two.id"))
-                     .where(may_link("one", "two", percent)).select("a", "b"))
-    texts = written("texts", docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-                                 .join(met.select("id").distinct(), "id", "left_semi"))
-    links = written("links", verified(candidates, texts, size, percent))
+    met = written("met", entries.join(meeting, "number").where("id <> first").select("number", "id", "first"))
+    pairs = (met.select("id", "first").distinct()
+                .join(members.select("id", F.col("class").alias("x")), "id")
+                .join(members.select(F.col("id").alias("first"), F.col("class").alias("y")), "first")
+                .where("x <> y").select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct())
+    candidates = written("candidates", pairs.join(traits.alias("one"), F.col("a") == F.col("one.id"))
+                                            .join(traits.alias("two"), F.col("b") == F.col("two.id"))
+                                            .where(may_link("one", "two", percent)).select("a", "b").distinct())
+    # A key that several texts share stands for all of them, so it links their classes.
+    shared = members.where("id <> class").join(classes.select(F.col("class").alias("id")), "id", "left_semi").toDF("a", "b")
+    links = written("links", verified(candidates, texts, size, percent).union(shared))
     grouped = components(links)
 
-    # What is left: segments that still join several groups.  Their members are compared across groups
+    # What is left: numbers that other sets of several groups share.  Those are compared across groups
     # unless the sketches prove that they differ in too many shingles.
-    labelled = met.join(grouped, "id", "left").select("number", "id", "first", F.coalesce("component", "id").alias("component"))
+    labels = members.join(grouped.withColumnRenamed("id", "class"), "class", "left").select("id", "class", F.coalesce("component", "class").alias("component"))
+    labelled = met.join(labels, "id").select("number", "class", "component")
     several = labelled.groupBy("number").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("number")
-    open_entries = written("open", labelled.join(several, "number").join(sets.select("id", "n_shingles", "sketch"), "id"))
+    open_entries = written("open", labelled.join(several, "number").distinct().join(traits.withColumnRenamed("id", "class"), "class"))
     one, two = open_entries.alias("one"), open_entries.alias("two")
-    across = (one.join(two, (F.col("one.number") == F.col("two.number")) & (F.col("one.component") < F.col("two.component"))
-                       & (F.col("one.id") != F.col("two.first")) & (F.col("two.id") != F.col("one.first"))
-                       & may_link("one", "two", percent))
-                 .select(F.col("one.id").alias("a"), F.col("two.id").alias("b")).distinct())
-    more = written("more", verified(across, texts, size, percent))
-    if not more.isEmpty():
-        grouped = components(links.union(more))
+    across = written("across", one.join(two, (F.col("one.number") == F.col("two.number")) & (F.col("one.component") < F.col("two.component"))
+                                             & may_link("one", "two", percent))
+                                  .select(F.col("one.class").alias("a"), F.col("two.class").alias("b")).distinct())
+    if not across.isEmpty():
+        grouped = components(links.union(written("more", verified(across, texts, size, percent))))
 
     of_class = classes.join(grouped.withColumnRenamed("id", "class"), "class", "left").select("set_a", "set_b", F.coalesce("component", "class").alias("component"))
     return (sets.join(of_class, ["set_a", "set_b"], "left")
