@@ -25,7 +25,7 @@ from math import erf, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.words import as_bytes, mix, window_hashes, word_hashes
@@ -254,9 +254,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
     traits = sets.select("id", "n_shingles", "sketch")
 
     # Every set is compared with the first one that it shares a number with.
-    entries = index_entries(texts, size, percent).repartition("number")
-    meeting = entries.groupBy("number").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    met = written("met", entries.join(meeting, "number").where("id <> first").select("number", "id", "first"))
+    first = F.min("id").over(Window.partitionBy("number"))
+    met = written("met", index_entries(texts, size, percent).withColumn("first", first).where("id <> first"))
     pairs = (met.select("id", "first").distinct()
                 .join(members.select("id", F.col("class").alias("x")), "id")
                 .join(members.select(F.col("id").alias("first"), F.col("class").alias("y")), "first")
