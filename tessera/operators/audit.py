@@ -115,7 +115,7 @@ def bind_rule_columns(result: DataFrame, rule: Rule, target_schema: StructType,
     return result.select(*out)
 
 
-def union_all(frames: Sequence[DataFrame], schema: StructType, spark: SparkSession) -> DataFrame:
+def union_all(frames: Sequence[DataFrame], schema: StructType | str, spark: SparkSession) -> DataFrame:
     """Union many same-shaped frames; an empty list gives an empty frame of ``schema``."""
     if not frames:
         return spark.createDataFrame([], schema)

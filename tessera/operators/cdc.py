@@ -25,17 +25,19 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType, VariantType
 
 from tessera.functions import map_lookup_ignore_case
 
 CORRUPT = "_corrupt_record"
 
-_TEXT_MAP = MapType(StringType(), StringType())
+# Variants keep the JSON type, which tells text from numbers, and decimals as they are written.
+_IMAGE = MapType(StringType(), VariantType())
 ENVELOPE_SCHEMA = StructType(
-    [StructField(n, StringType()) for n in ("table", "op_type", "op_ts", "current_ts", "pos")]
-    + [StructField("primary_keys", ArrayType(StringType())), StructField("tokens", _TEXT_MAP),
-       StructField("before", _TEXT_MAP), StructField("after", _TEXT_MAP), StructField(CORRUPT, StringType())])
+    [StructField(n, VariantType()) for n in ("table", "op_type")]
+    + [StructField(n, StringType()) for n in ("op_ts", "current_ts", "pos")]
+    + [StructField("primary_keys", ArrayType(StringType())), StructField("tokens", MapType(StringType(), StringType())),
+       StructField("before", _IMAGE), StructField("after", _IMAGE), StructField(CORRUPT, StringType())])
 
 ENVELOPE_COLUMNS = ["table", "op_type", "op_ts", "current_ts", "pos", "primary_keys", "tokens", "before", "after"]
 
@@ -45,20 +47,28 @@ MALFORMED = "malformed"
 NO_TABLE = "no_table"
 UNKNOWN_TABLE = "unknown_table"
 NO_KEY = "no_key"
+NO_POSITION = "no_position"
 
-_TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+_TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}[%s]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+_NUMBER_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
-def zoneless_timestamp(c: Column) -> Column:
-    """Zoneless timestamp text (space or ``T`` separator, up to 6 fraction digits); else null."""
-    return F.when(c.rlike(_TIMESTAMP_TEXT), c.try_cast("timestamp_ntz"))
+def zoneless_timestamp(c: Column, separators: str = " T") -> Column:
+    """Zoneless timestamp text (one of ``separators``, up to 6 fraction digits); else null."""
+    return F.when(c.rlike(_TIMESTAMP_TEXT % separators), c.try_cast("timestamp_ntz"))
+
+
+def _string_member(c: Column) -> Column:
+    """The text of a JSON string; null for a member of another type."""
+    return F.when(F.schema_of_variant(c) == "STRING", c.cast("string"))
 
 
 def parse_changes(df: DataFrame, col: str = "value", fields: Sequence[str] = ENVELOPE_COLUMNS) -> DataFrame:
     """Unpack each message into envelope columns and a ``status``.
 
-    ``status`` is ``malformed`` when the text is not a JSON object, ``no_table`` for an
-    object without a ``table`` (such as a schema announcement), else ``change``.
+    ``status`` is ``malformed`` when the text is not one JSON object and nothing else,
+    ``no_table`` for an object without a string ``table`` (such as a schema announcement),
+    else ``change``.
     Row images become ``map<string,string>`` (numbers keep their JSON text, JSON null
     is a null value).  Malformed rows have null envelope columns.  Other input columns
     are kept.  ``fields`` limits the envelope columns parsed and returned (``table``
@@ -71,18 +81,26 @@ def parse_changes(df: DataFrame, col: str = "value", fields: Sequence[str] = ENV
     # One row in, one row out.  Producing the parsed envelope from a generator keeps the
     # parse in one place: the optimizer would otherwise copy the from_json call into every
     # expression and pushed-down filter that uses a field, parsing each message many times.
-    out = df.select("*", F.inline(F.array(F.struct(parsed.alias("_env")))))
+    # The struct parser stops at the end of the object; text behind it shows when the message
+    # is taken as one member of an array.
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))).eqNullSafe(F.lit(2))
+    out = df.select("*", F.inline(F.array(F.struct(parsed.alias("_env"), alone.alias("_alone")))))
     # The struct parser also flags objects with one wrongly shaped member; those are
     # still objects, which a scan of the top-level keys confirms (only for flagged rows).
-    malformed = (F.col("_env").isNull()
+    malformed = (F.col("_env").isNull() | ~F.col("_alone")
                  | (F.col(f"_env.{CORRUPT}").isNotNull() & F.json_object_keys(text).isNull()))
-    status = F.when(malformed, F.lit(MALFORMED)).when(F.col("_env.table").isNull(), F.lit(NO_TABLE)).otherwise(CHANGE)
+    status = (F.when(malformed, F.lit(MALFORMED))
+              .when(_string_member(F.col("_env.table")).isNull(), F.lit(NO_TABLE)).otherwise(CHANGE))
     out = out.withColumn("status", status)
     columns = []
     for name in wanted:
         value = F.col(f"_env.{name}")
         if name in ("op_ts", "current_ts"):
             value = zoneless_timestamp(value)
+        elif name in ("table", "op_type"):
+            value = _string_member(value)
+        elif name in ("before", "after"):
+            value = F.transform_values(value, lambda _, v: _member_text(v))
         columns.append(F.when(F.col("status") != MALFORMED, value).alias(name))
     return out.select(*[c for c in df.columns], "status", *columns)
 
@@ -124,8 +142,9 @@ def _convert(text: Column, dtype: DataType) -> Column:
     if name == "string":
         return text
     if name in ("timestamp_ntz", "timestamp"):
-        return zoneless_timestamp(text).cast(dtype)
-    return text.try_cast(dtype)
+        return zoneless_timestamp(text, separators=" ").cast(dtype)
+    # A cast alone also accepts type suffixes, as in "12d".
+    return F.when(text.rlike(_NUMBER_TEXT), text.try_cast(dtype)) if name in ("double", "float") else text.try_cast(dtype)
 
 
 def conform_to_schema(changes: DataFrame, schema: StructType, present_suffix: str = "__present") -> DataFrame:
@@ -150,6 +169,26 @@ def conform_to_schema(changes: DataFrame, schema: StructType, present_suffix: st
     return out.withColumn("present_cols", present_cols)
 
 
+def _member_text(v: Column) -> Column:
+    """The text of a member: strings without quotes, and numbers never in exponent form.
+
+    A variant drops zeros at the end of a decimal; one of them stays, as in ``74.0``.
+    """
+    text = v.cast("string")
+    whole = F.schema_of_variant(v).startswith("DECIMAL") & ~text.contains(".")
+    return F.when(whole, F.concat(text, F.lit(".0"))).otherwise(text)
+
+
+def quarantine_status(conformed: DataFrame, key: str) -> Column:
+    """Status of each message, with changes that can't be applied told apart.
+
+    A change without a usable key is ``no_key``, one with a key but no position ``no_position``.
+    """
+    is_change = F.col("status") == CHANGE
+    return (F.when(is_change & F.col(key).isNull(), F.lit(NO_KEY))
+            .when(is_change & F.col("pos").isNull(), F.lit(NO_POSITION)).otherwise(F.col("status")))
+
+
 def flag_deletes(changes: DataFrame, col: str = "delete_state") -> DataFrame:
     """Soft-delete flag of each change: ``"1"`` for operation ``D``, else ``"0"``."""
     return changes.withColumn(col, F.when(F.col("op_type") == "D", F.lit("1")).otherwise(F.lit("0")))

@@ -1,8 +1,8 @@
 """Audit jobs: detail rules that select resource rows and count rules that produce counts.
 
 Rules live in the ``detail_rules`` and ``count_rules`` tables.  Their statements query
-``network_resources`` and ``service_requests``, which are registered as session views
-under those names before any rule is analysed.
+``network_resources`` and ``service_requests``, which are registered as views
+under those names, in a session of their own, before any rule is analysed.
 """
 
 from __future__ import annotations
@@ -45,10 +45,19 @@ COUNT_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
 COUNT_TABLE_DDL = "rule_id bigint, rule_name string, region_name string, res_count bigint"
 
 
-def register_inputs(spark: SparkSession, folder: str) -> None:
-    """Name the audited tables as session views so rule statements resolve."""
+def rule_session(spark: SparkSession, folder: str) -> SparkSession:
+    """A new session in which rule statements find the audited tables and no other views.
+
+    It has the settings of ``spark``; what other jobs name in their session doesn't change
+    which rules are valid.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
     for name in AUDITED_TABLES:
-        table(spark, folder, name).createOrReplaceTempView(name)
+        table(session, folder, name).createOrReplaceTempView(name)
+    return session
 
 
 def detail_rules(spark: SparkSession, folder: str) -> list[audit.Rule]:
@@ -69,27 +78,26 @@ def _selected(spark: SparkSession, rules: list[audit.Rule]) -> DataFrame:
     return audit.union_all(frames, DETAIL_SCHEMA, spark)
 
 
-def _checked_detail_rules(spark: SparkSession, folder: str) -> list[audit.Rule]:
-    register_inputs(spark, folder)
-    rules = detail_rules(spark, folder)
-    audit.require_valid(audit.check_rules(spark, rules, DETAIL_NEEDS))
-    return rules
+def _checked_detail_rules(spark: SparkSession, folder: str) -> tuple[SparkSession, list[audit.Rule]]:
+    """All detail rules, checked, and the session to run them in."""
+    session, rules = rule_session(spark, folder), detail_rules(spark, folder)
+    audit.require_valid(audit.check_rules(session, rules, DETAIL_NEEDS))
+    return session, rules
 
 
-def _checked_count_rules(spark: SparkSession, folder: str) -> list[audit.Rule]:
-    register_inputs(spark, folder)
-    rules = count_rules(spark, folder)
-    audit.require_valid(audit.check_rules(spark, rules, COUNT_NEEDS))
-    return rules
+def _checked_count_rules(spark: SparkSession, folder: str) -> tuple[SparkSession, list[audit.Rule]]:
+    """All count rules, checked, and the session to run them in."""
+    session, rules = rule_session(spark, folder), count_rules(spark, folder)
+    audit.require_valid(audit.check_rules(session, rules, COUNT_NEEDS))
+    return session, rules
 
 
 def validate_audit_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Check every detail and count rule's statement, without running any."""
-    register_inputs(spark, folder)
-    rows = []
+    session, rows = rule_session(spark, folder), []
     for kind, rules, needs in (("detail", detail_rules(spark, folder), DETAIL_NEEDS),
                                ("count", count_rules(spark, folder), COUNT_NEEDS)):
-        for check in audit.check_rules(spark, rules, needs):
+        for check in audit.check_rules(session, rules, needs):
             rows.append((kind, check.rule.rule_id, check.rule.specialty, check.valid, check.error))
     df = spark.createDataFrame(rows, "kind string, rule_id bigint, specialty string, valid boolean, error string")
     return df.withColumn("specialty", strip_space("specialty", everywhere=True))
@@ -97,7 +105,7 @@ def validate_audit_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_detail_selected_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every row a detail rule selects (``iscorrect = 1``), bound to the detail columns."""
-    return _selected(spark, _checked_detail_rules(spark, folder))
+    return _selected(*_checked_detail_rules(spark, folder))
 
 
 def audit_detail_run(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
@@ -108,13 +116,13 @@ def audit_detail_run(spark: SparkSession, folder: str, path: str | None = None)
     and writes each route's rows to its own folder in a single pass.  Rules whose
     specialty routes nowhere are reported and contribute no rows.
     """
-    rules = _checked_detail_rules(spark, folder)
+    session, rules = _checked_detail_rules(spark, folder)
     for rule in rules:
         if audit.route_name(rule.specialty, SPECIALTY_ROUTES) is None:
             log.warning("audit rule %s (%s) has specialty %r, which routes to no table; skipped",
                         rule.rule_id, rule.rule_name, rule.specialty)
     path = path or fresh_dir(spark, "audit_details")
-    routed = _selected(spark, rules).withColumn("route", audit.route_of("specialty", SPECIALTY_ROUTES))
+    routed = _selected(session, rules).withColumn("route", audit.route_of("specialty", SPECIALTY_ROUTES))
     routed.where(F.col("route").isNotNull()).write.mode("overwrite").partitionBy("route").parquet(path)
     schema = StructType([*DETAIL_SCHEMA.fields, StructField("route", StringType())])
     return spark.read.schema(schema).parquet(path)
@@ -122,11 +130,11 @@ def audit_detail_run(spark: SparkSession, folder: str, path: str | None = None)
 
 def route_audit_details(spark: SparkSession, folder: str) -> DataFrame:
     """Selected rows and contributing rules per route table (``skipped`` for no route)."""
-    rules = _checked_detail_rules(spark, folder)
-    routes = spark.createDataFrame(
+    session, rules = _checked_detail_rules(spark, folder)
+    routes = session.createDataFrame(
         [(r.rule_id, audit.route_name(r.specialty, SPECIALTY_ROUTES) or SKIPPED_ROUTE) for r in rules],
         "rule_id bigint, route string")
-    per_rule = _selected(spark, rules).groupBy("rule_id").agg(F.count(F.lit(1)).alias("n"))
+    per_rule = _selected(session, rules).groupBy("rule_id").agg(F.count(F.lit(1)).alias("n"))
     return (routes.join(per_rule, "rule_id", "left")
             .groupBy("route").agg(F.count(F.lit(1)).alias("rules"),
                                   F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows")))
@@ -134,14 +142,12 @@ def route_audit_details(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_rule_hit_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Per detail rule: rows returned, rows selected and their ratio."""
-    rules = _checked_detail_rules(spark, folder)
-    frames = [audit.rule_query(spark, r).agg(
+    session, rules = _checked_detail_rules(spark, folder)
+    frames = [audit.rule_query(session, r).agg(
         F.lit(r.rule_id).cast("bigint").alias("rule_id"),
         F.count(F.lit(1)).alias("returned"),
         F.count(F.when(F.col("iscorrect") == 1, F.lit(1))).alias("selected")) for r in rules]
-    counts = frames[0]
-    for f in frames[1:]:
-        counts = counts.unionByName(f)
+    counts = audit.union_all(frames, "rule_id bigint, returned bigint, selected bigint", session)
     rate = F.when(F.col("returned") > 0, F.col("selected") / F.col("returned"))
     return counts.select("rule_id", "returned", "selected", rate.cast("double").alias("rate"))
 
@@ -164,18 +170,20 @@ def audit_count_run(spark: SparkSession, folder: str, name: str | None = None,
     Every rule is checked first; one invalid rule fails the job with the table untouched.
     The reload is an overwrite by column name, so the table never holds a mix of runs.
     """
-    rules = _checked_count_rules(spark, folder)
+    session, rules = _checked_count_rules(spark, folder)
     name = name or f"audit_counts_{uuid.uuid4().hex[:8]}"
     create_count_table(spark, name, path or fresh_dir(spark, "audit_counts"))
-    insert_select(count_rows(spark, rules), name, overwrite=True)
+    insert_select(count_rows(session, rules), name, overwrite=True)
+    spark.catalog.refreshTable(name)  # written from the rules' own session
     return spark.table(name)
 
 
 def refresh_count_table(spark: SparkSession, folder: str, name: str | None = None,
                         path: str | None = None, reload: bool = True) -> DataFrame:
     """Empty the count table, then (by default) reload it with the count rules' rows."""
-    rules = _checked_count_rules(spark, folder) if reload else []
+    session, rules = _checked_count_rules(spark, folder) if reload else (spark, [])
     name = name or f"audit_counts_{uuid.uuid4().hex[:8]}"
     create_count_table(spark, name, path or fresh_dir(spark, "audit_counts"))
-    refresh_table(spark, name, count_rows(spark, rules) if reload else None)
+    refresh_table(spark, name, count_rows(session, rules) if reload else None)
+    spark.catalog.refreshTable(name)
     return spark.table(name)

@@ -6,7 +6,7 @@ changes are those whose ``SCHEMA.TABLE`` routes to the ``account`` target.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,13 +37,20 @@ def change_records(spark: SparkSession, folder: str, dedup: bool = True) -> Data
     """Records of the change topic; an archived row repeated (same partition and offset) once.
 
     Archive repeats are whole-row copies, so a hash ``distinct`` over the needed
-    columns removes them without a sort.
+    columns removes them without a sort.  Jobs that return few small columns of a message
+    take the records with ``dedup=False`` and call :func:`once_each` on those columns, so
+    that whole messages aren't shuffled.
     """
     records = (table(spark, folder, "topic_records").where(F.col("topic") == CHANGE_TOPIC)
                .select("topic", "partition", "offset", "timestamp", "value"))
     return records.distinct() if dedup else records
 
 
+def once_each(messages: DataFrame, *columns: str | Column) -> DataFrame:
+    """The given columns of each record once, whatever copies of it the archive holds."""
+    return messages.select("partition", "offset", *columns).distinct()
+
+
 def routed_changes(spark: SparkSession, folder: str, dedup: bool = True,
                    fields=cdc.ENVELOPE_COLUMNS) -> DataFrame:
     """Parsed and routed change messages with ``status`` and ``target``."""
@@ -76,8 +83,8 @@ def parse_change_envelopes(spark: SparkSession, folder: str) -> DataFrame:
 
 def classify_change_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Message counts by status and routed target (producer retries count again)."""
-    return (routed_changes(spark, folder, fields=("table",))
-            .withColumn("target", F.when(F.col("status").isin(cdc.CHANGE, cdc.UNKNOWN_TABLE), F.col("target")))
+    target = F.when(F.col("status").isin(cdc.CHANGE, cdc.UNKNOWN_TABLE), F.col("target")).alias("target")
+    return (once_each(routed_changes(spark, folder, dedup=False, fields=("table",)), "status", target)
             .groupBy("status", "target").agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -94,8 +101,8 @@ def conform_account_images(spark: SparkSession, folder: str) -> DataFrame:
 
 def flag_change_deletes(spark: SparkSession, folder: str) -> DataFrame:
     """Soft-delete flag of each account change with the change's key."""
-    flagged = cdc.flag_deletes(conformed_account_changes(spark, folder))
-    return flagged.select("pos", "id", "op_type", "delete_state")
+    flagged = cdc.flag_deletes(conformed_account_changes(spark, folder, dedup=False))
+    return once_each(flagged, "pos", "id", "op_type", "delete_state").drop("partition", "offset")
 
 
 def render_change_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,10 +113,10 @@ def render_change_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def change_field_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Top-level and nested fields of each change message; null when absent or unparsable."""
-    parsed = cdc.parse_changes(change_records(spark, folder), fields=("op_type", "before", "after"))
+    parsed = cdc.parse_changes(change_records(spark, folder, dedup=False), fields=("op_type", "before", "after"))
     ok = F.col("status") != cdc.MALFORMED
-    return parsed.select(
-        "partition", "offset",
+    return once_each(
+        parsed,
         F.when(ok, F.col("table")).alias("table"),
         F.when(ok, F.col("op_type")).alias("op_type"),
         F.try_element_at("after", F.lit("ID")).try_cast("bigint").alias("after_id"),
@@ -169,25 +176,25 @@ def upsert_accounts_full_images(spark: SparkSession, folder: str) -> DataFrame:
 
 def json_lines_field_census(spark: SparkSession, folder: str) -> DataFrame:
     """Messages carrying each top-level field, plus the count of lines that are not objects."""
-    records = change_records(spark, folder)
+    records = change_records(spark, folder, dedup=False)
     # Top-level keys only (no values are materialised); null when the line is not an object.
     fields = F.array_distinct(F.json_object_keys(F.col("value").cast("string")))
-    keyed = records.select(F.when(fields.isNull(), F.array(F.lit(cdc.CORRUPT))).otherwise(fields).alias("_keys"))
+    keyed = once_each(records, F.when(fields.isNull(), F.array(F.lit(cdc.CORRUPT))).otherwise(fields).alias("_keys"))
     return keyed.select(F.explode("_keys").alias("field")).groupBy("field").agg(F.count(F.lit(1)).alias("messages"))
 
 
 def changes_per_table_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily message volume per source table (as written) and operation, by commit day."""
-    routed = (routed_changes(spark, folder, fields=("op_type", "op_ts"))
+    routed = (routed_changes(spark, folder, dedup=False, fields=("op_type", "op_ts"))
               .where(F.col("status").isin(cdc.CHANGE, cdc.UNKNOWN_TABLE)))
-    return (routed.select(F.to_date("op_ts").alias("day"), "table", "op_type")
+    return (once_each(routed, F.to_date("op_ts").alias("day"), "table", "op_type")
             .groupBy("day", "table", "op_type").agg(F.count(F.lit(1)).alias("n")))
 
 
 def _delays(spark: SparkSession, folder: str) -> DataFrame:
-    parsed = (cdc.parse_changes(change_records(spark, folder), fields=("op_ts", "pos"))
+    parsed = (cdc.parse_changes(change_records(spark, folder, dedup=False), fields=("op_ts", "pos"))
               .where((F.col("status") == cdc.CHANGE) & F.col("op_ts").isNotNull()))
-    return parsed.withColumn("delay_seconds", seconds_between("op_ts", "timestamp"))
+    return once_each(parsed, "pos", "op_ts", "timestamp").withColumn("delay_seconds", seconds_between("op_ts", "timestamp"))
 
 
 def late_change_records(spark: SparkSession, folder: str, threshold_seconds: float = 3600.0) -> DataFrame:
@@ -228,15 +235,15 @@ def duplicate_messages(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_by_status_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Change messages the account pipeline sets aside, per status and publish day.
 
-    Statuses: ``malformed``, ``no_table``, ``unknown_table`` and, for account changes
-    whose image has no usable ``ID``, ``no_key``; archive repeats count once.  A rising
-    count of one status points at a problem in the upstream feed.
+    Statuses: ``malformed``, ``no_table``, ``unknown_table`` and, for account changes,
+    ``no_key`` if the image has no usable ``ID`` and ``no_position`` if only ``pos`` is
+    missing; archive repeats count once.  A rising count of one status points at a problem
+    in the upstream feed.
     """
-    routed = routed_changes(spark, folder, fields=CHANGE_FIELDS)
+    routed = routed_changes(spark, folder, dedup=False, fields=CHANGE_FIELDS)
     conformed = cdc.conform_to_schema(routed, image_schema(spark, folder))
-    status = F.when((F.col("status") == cdc.CHANGE) & F.col(ACCOUNT_KEY).isNull(), F.lit(cdc.NO_KEY)).otherwise(
-        F.col("status"))
-    return (conformed.select(F.to_date("timestamp").alias("day"), status.alias("status"))
+    status = cdc.quarantine_status(conformed, ACCOUNT_KEY)
+    return (once_each(conformed, F.to_date("timestamp").alias("day"), status.alias("status"))
             .where(F.col("status") != cdc.CHANGE)
             .groupBy("day", "status").agg(F.count(F.lit(1)).alias("n")))
 
@@ -248,22 +255,23 @@ def field_update_frequency(spark: SparkSession, folder: str) -> DataFrame:
     images, whose absent columns keep their old values when changes are applied.
     Archive repeats count once; ``changes`` is the operation's number of changes.
     """
-    conformed = conformed_account_changes(spark, folder)
-    totals = conformed.groupBy("op_type").agg(F.count(F.lit(1)).alias("changes"))
-    carried = (conformed.select("op_type", F.explode("present_cols").alias("column"))
-               .groupBy("op_type", "column").agg(F.count(F.lit(1)).alias("carried")))
-    joined = carried.join(totals, carried["op_type"].eqNullSafe(totals["op_type"]))
-    return joined.select(carried["op_type"], "column", "carried", "changes")
+    changes = once_each(conformed_account_changes(spark, folder, dedup=False), "op_type", "present_cols")
+    counts = changes.groupBy("op_type").agg(
+        F.count(F.lit(1)).alias("changes"),
+        *[F.count_if(F.array_contains("present_cols", c)).alias(c) for c in ACCOUNT_COLUMNS])
+    return (counts.unpivot(["op_type", "changes"], ACCOUNT_COLUMNS, "column", "carried")
+            .where("carried > 0").select("op_type", "column", "carried", "changes"))
 
 
 def top_changed_accounts(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The accounts with the most changes (producer retries once by position), with their share."""
     changes = (conformed_account_changes(spark, folder, dedup=False)
                .where(F.col("id").isNotNull()).select("id", "pos").distinct())
-    counts = changes.groupBy("id").agg(F.count(F.lit(1)).alias("changes"))
-    total = counts.agg(F.sum("changes")).first()[0] or 0
-    top = counts.orderBy(F.col("changes").desc(), F.col("id").asc()).limit(n)
-    return top.select("id", "changes", (F.col("changes") / F.lit(float(total) if total else None)).alias("share"))
+    # The grand total is a row of the same aggregation: the first of the n + 1 rows kept.
+    counts = changes.rollup("id").agg(F.count(F.lit(1)).alias("changes"), F.grouping("id").alias("all"))
+    top = counts.orderBy(F.col("all").desc(), F.col("changes").desc(), F.col("id").asc()).limit(n + 1)
+    total = F.max("changes").over(Window.partitionBy())
+    return top.withColumn("share", F.col("changes") / total).where("all = 0").select("id", "changes", "share")
 
 
 # ------------------------------------------------------------------ SQL statements
@@ -286,8 +294,8 @@ def _typed(c: str) -> str:
     if c == "balance":
         return f"TRY_CAST({t} AS DOUBLE) AS {c}"
     if c == "open_ts":
-        return (f"CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]{{1,6}})?') "
-                f"THEN TRY_CAST(replace({t}, 'T', ' ') AS TIMESTAMP) END AS {c}")
+        return (f"CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]{{1,6}})?') "
+                f"THEN TRY_CAST({t} AS TIMESTAMP) END AS {c}")
     return f"{t} AS {c}"
 
 
@@ -297,7 +305,8 @@ txt AS (SELECT "partition", "offset", "timestamp", decode(value) AS v FROM rec),
 msg AS (SELECT "partition", "offset", "timestamp",
                CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' THEN CAST(v AS JSON) END AS j FROM txt),
 env AS (SELECT "partition", "offset", "timestamp", j,
-               CASE WHEN j IS NULL THEN 'malformed' WHEN j->>'table' IS NULL THEN 'no_table' ELSE 'change' END AS status,
+               CASE WHEN j IS NULL THEN 'malformed' WHEN json_type(j->'table') IS DISTINCT FROM 'VARCHAR' THEN 'no_table'
+                    ELSE 'change' END AS status,
                j->>'table' AS tbl, j->>'op_type' AS op_type, j->>'pos' AS pos,
                CASE WHEN regexp_full_match(j->>'op_ts', '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9:]{8}([.][0-9]{1,6})?')
                     THEN TRY_CAST(replace(j->>'op_ts', 'T', ' ') AS TIMESTAMP) END AS op_ts,
@@ -425,8 +434,8 @@ QUARANTINE_BY_STATUS_DAILY_SQL = ACCOUNT_CHANGES_SQL + """
 SELECT CAST("timestamp" AS DATE) AS day, routed_status AS status, count(*)::BIGINT AS n
 FROM routed WHERE routed_status <> 'change' GROUP BY ALL
 UNION ALL
-SELECT CAST(r."timestamp" AS DATE), 'no_key', count(*)::BIGINT
-FROM conformed c JOIN routed r USING ("partition", "offset") WHERE c.id IS NULL GROUP BY ALL
+SELECT CAST(r."timestamp" AS DATE), CASE WHEN c.id IS NULL THEN 'no_key' ELSE 'no_position' END, count(*)::BIGINT
+FROM conformed c JOIN routed r USING ("partition", "offset") WHERE c.id IS NULL OR c.pos IS NULL GROUP BY ALL
 """
 
 FIELD_UPDATE_FREQUENCY_SQL = ACCOUNT_CHANGES_SQL + """,

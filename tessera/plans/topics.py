@@ -92,9 +92,7 @@ def latest_offsets_from_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def offset_log_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Gaps and rewinds between consecutive log lines, and partitions with unlogged records."""
-    parsed = (parse_offset_log(spark, folder, lenient=True)
-              .where(F.col("topic").isNotNull() & F.col("partition").isNotNull()
-                     & F.col("from_offset").isNotNull() & F.col("until_offset").isNotNull()))
+    parsed = parse_offset_log(spark, folder)
     records = table(spark, folder, "topic_records").where(F.col("topic") == CHANGE_TOPIC).select(
         "topic", "partition", "offset")
     return topics.range_breaks(parsed).unionByName(topics.unlogged_tails(parsed, records))

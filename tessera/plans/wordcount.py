@@ -12,7 +12,7 @@ from tessera.functions import format_day
 from tessera.operators.relational import word_count
 from tessera.plans.inputs import table
 from tessera.session import fresh_dir
-from tessera.sources import write_dated_text
+from tessera.sources import unescape_line, write_dated_text
 
 # Java-style single-space split: "" gives one empty token, a line of spaces none,
 # otherwise trailing spaces are dropped and every single space splits.
@@ -52,8 +52,8 @@ def read_back_counts(spark: SparkSession, path: str) -> DataFrame:
     parentheses come back intact.
     """
     lines = spark.read.text(path)
-    pattern = r"^\((.*),(-?\d+)\)$"
-    return lines.select(F.regexp_extract("value", pattern, 1).alias("word"),
+    pattern = r"(?s)^\((.*),(-?\d+)\)$"
+    return lines.select(unescape_line(F.regexp_extract("value", pattern, 1)).alias("word"),
                         F.regexp_extract("value", pattern, 2).cast("bigint").alias("n"))
 
 

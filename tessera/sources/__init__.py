@@ -9,6 +9,7 @@ from tessera.sources.files import (
     read_lines,
     read_parquet_table,
     read_source,
+    unescape_line,
     write_dated_text,
 )
 from tessera.sources.catalog import (
@@ -41,6 +42,7 @@ __all__ = [
     "sql_over_global_views",
     "sql_over_views",
     "truncate_table",
+    "unescape_line",
     "write_dated_text",
     "write_jdbc",
 ]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -66,11 +66,27 @@ def read_source(spark: SparkSession, fmt: str = "parquet", options: dict | None
     return reader.load(path) if path else reader.load()
 
 
+def _escape_line(c: Column) -> Column:
+    for raw, written in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        c = F.replace(c, F.lit(raw), F.lit(written))
+    return c
+
+
+def unescape_line(c: Column) -> Column:
+    """The value that :func:`write_dated_text` wrote as ``c``."""
+    parts = F.split(c, r"\\\\", -1)  # at doubled backslashes; what is left of them are escapes
+    return F.array_join(F.transform(parts, lambda p: F.replace(F.replace(p, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r"))), "\\")
+
+
 def write_dated_text(df: DataFrame, prefix: str, run_date: str, cols: tuple[str, str] = ("word", "n")) -> str:
-    """Write ``(a,b)`` lines to ``<prefix><run_date>``; fails if that folder exists."""
+    """Write ``(a,b)`` lines to ``<prefix><run_date>``; fails if that folder exists.
+
+    Line breaks in values are written as ``\\n`` and ``\\r`` and backslashes doubled, so each pair
+    stays on its line; :func:`unescape_line` undoes that.
+    """
     a, b = cols
     path = f"{prefix}{run_date}"
-    (df.select(F.format_string("(%s,%s)", F.col(a), F.col(b)).alias("value"))
+    (df.select(F.format_string("(%s,%s)", *(_escape_line(F.col(c).cast("string")) for c in (a, b))).alias("value"))
        .write.mode("errorifexists").text(path))
     return path
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tessera.operators import topics
 from tessera.streaming.sources import archive_stream, read_batches, run_to_end, write_batch
 
 POSITION_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
@@ -26,7 +25,7 @@ def record_positions(stream: DataFrame, cap: int, out: str, checkpoint: str) ->
     def handle(batch: DataFrame, batch_id: int) -> None:
         # The record count is observed while the batch is written: one pass, no extra job.
         seen = Observation(f"intake_{batch_id}")
-        positions = topics.distinct_records(batch).select("partition", "offset").observe(
+        positions = batch.select("partition", "offset").distinct().observe(
             seen, F.count(F.lit(1)).alias("n"))
         write_batch(positions, out, batch_id)
         n = seen.get["n"]

@@ -9,16 +9,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tessera.operators import cdc, topics
-from tessera.streaming.sources import read_batches, run_to_end, write_batch
+from tessera.streaming.sources import (
+    archive_stream,
+    kafka_stream,
+    read_batches,
+    run_to_end,
+    starting_offsets_json,
+    write_batch,
+)
 
 DELIVERED_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
     {"name": n, "type": t, "nullable": True, "metadata": {}} for n, t in [
         ("topic", "string"), ("partition", "integer"), ("offset", "long"), ("key", "string"),
         ("value", "string"), ("timestamp", "timestamp_ntz")]]})
 
-VALUE_COUNT_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
+HOUR_VALUE_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
     {"name": n, "type": t, "nullable": True, "metadata": {}} for n, t in [
-        ("batch_start", "timestamp_ntz"), ("value", "string"), ("n", "long")]]})
+        ("partition", "integer"), ("offset", "long"), ("batch_start", "timestamp_ntz"), ("value", "string")]]})
 
 RANGE_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
     {"name": n, "type": t, "nullable": True, "metadata": {}} for n, t in [
@@ -43,11 +50,39 @@ def ledger_positions(spark: SparkSession, ledger: str) -> DataFrame:
             .agg(F.max_by("until_offset", "batch_id").alias("position")))
 
 
+def archive_from_ledger(spark: SparkSession, path: str, topic_names: Sequence[str], ledger: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream an archive from the positions that a ledger holds, for a start without a checkpoint.
+
+    Partitions that the ledger doesn't name start at their first record.  The positions are
+    read once, when the stream is made.  The new run numbers its micro-batches from 0, so it
+    must write to a new checkpoint, output and ledger.
+    """
+    # One row for each topic partition, whatever the size of the topics.
+    saved = spark.createDataFrame(ledger_positions(spark, ledger).collect(), "topic string, partition int, _position long")
+    stream = archive_stream(spark, path, topic_names, max_files_per_trigger)
+    return (stream.join(F.broadcast(saved), ["topic", "partition"], "left")
+            .where(F.col("_position").isNull() | (F.col("offset") >= F.col("_position")))
+            .select(*stream.columns))
+
+
+def kafka_from_ledger(spark: SparkSession, servers: str, topic_names: Sequence[str], ledger: str, **options) -> DataFrame:
+    """Subscribe to Kafka from the positions that a ledger holds (see :func:`archive_from_ledger`).
+
+    ``options`` are those of :func:`tessera.streaming.sources.kafka_stream`.
+    """
+    saved = ledger_positions(spark, ledger).where(F.col("topic").isin(*topic_names)).collect()
+    starts = starting_offsets_json(tuple(r) for r in saved) if saved else "earliest"
+    return kafka_stream(spark, servers, topic_names, starting_offsets=starts, **options)
+
+
 def deliver_decoded(stream: DataFrame, out: str, checkpoint: str) -> None:
-    """Write every record of the stream, decoded, into per-batch folders of ``out``."""
+    """Write every record of the stream, decoded, into per-batch folders of ``out``.
+
+    Copies of a record are written too; :func:`delivered` reads each record once.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = topics.decode_records(topics.distinct_records(batch),
-                                        keep=("topic", "partition", "offset", "timestamp"))
+        decoded = topics.decode_records(batch, keep=("topic", "partition", "offset", "timestamp"))
         write_batch(decoded.select(*DELIVERED_SCHEMA.fieldNames()), out, batch_id)
 
     run_to_end(stream, handle, checkpoint)
@@ -60,32 +95,29 @@ def delivered(spark: SparkSession, out: str) -> DataFrame:
 
 
 def count_values_per_hour(stream: DataFrame, out: str, checkpoint: str) -> None:
-    """Per micro-batch, count equal whole messages per publish hour (no tokenising).
+    """Keep each message's position, publish hour and whole text (no tokenising) for counting.
 
-    Copies of a record are removed within the micro-batch (a broker delivers each
-    offset once; an archive writes a record's copies into the same file).  Offset
-    ranges and the keyed state are unaffected by a copy in a later batch; a count is.
+    The counts are made in :func:`value_counts`, over all micro-batches: a copy of a record
+    may arrive in a later one, and only its position tells that it has been counted.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = (topics.distinct_records(batch)
-                  .select(topics.hour_of().alias("batch_start"), F.col("value").cast("string").alias("value"))
-                  .groupBy("batch_start", "value").agg(F.count(F.lit(1)).alias("n")))
-        write_batch(counts, out, batch_id)
+        values = batch.select("partition", "offset", topics.hour_of().alias("batch_start"),
+                              F.col("value").cast("string").alias("value"))
+        write_batch(values, out, batch_id)
 
     run_to_end(stream, handle, checkpoint)
 
 
 def value_counts(spark: SparkSession, out: str) -> DataFrame:
-    """Counts per publish hour and value; an hour split over micro-batches is summed."""
-    return (read_batches(spark, out, VALUE_COUNT_SCHEMA)
-            .groupBy("batch_start", "value").agg(F.sum("n").cast("bigint").alias("n")))
+    """Counts per publish hour and value; each record counts once."""
+    return (read_batches(spark, out, HOUR_VALUE_SCHEMA).drop("batch_id").distinct()
+            .groupBy("batch_start", "value").agg(F.count(F.lit(1)).alias("n")))
 
 
 def keep_offset_ledger(stream: DataFrame, results: str, ledger: str, checkpoint: str) -> None:
     """Per micro-batch: write the hour ranges (results) first, then the batch's ledger rows."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        records = topics.distinct_records(batch).select(
-            topics.hour_of().alias("batch_start"), "topic", "partition", "offset").cache()
+        records = batch.select(topics.hour_of().alias("batch_start"), "topic", "partition", "offset").distinct().cache()
         ranges = topics.offset_ranges(records, by=("batch_start", "topic", "partition")).drop("records")
         write_batch(ranges, results, batch_id)
         record_ledger(records, ledger, batch_id)
@@ -108,7 +140,7 @@ class ChangeApplier:
     """Apply change records from a stream to a keyed table with soft deletes.
 
     Each micro-batch parses and routes its messages; sets aside (quarantines)
-    malformed, ``no_table``, ``unknown_table`` and keyless messages with their status;
+    malformed, ``no_table``, ``unknown_table``, keyless and positionless messages with their status;
     appends the batch's change versions to its own folder; and then writes the batch's
     offset ranges to the ledger.  A batch counts only once its ledger rows exist, so a
     retried batch simply replaces its own folders.
@@ -181,14 +213,11 @@ class ChangeApplier:
         # Parsing again for each output is cheaper than caching the parsed images.
         routed = cdc.route_changes(cdc.parse_changes(batch, fields=("op_type", "pos", "before", "after")),
                                    self.known)
-        conformed = cdc.conform_to_schema(routed.where(F.col("status") == cdc.CHANGE), self.image_schema)
-        rejected = routed.where(F.col("status") != cdc.CHANGE).select(
-            "topic", "partition", "offset", "status", F.col("value").cast("string").alias("value"))
-        keyless = conformed.where(F.col(self.key).isNull()).select(
-            "topic", "partition", "offset", F.lit(cdc.NO_KEY).alias("status"),
-            F.col("value").cast("string").alias("value"))
-        write_batch(rejected.unionByName(keyless), self.quarantine_root, batch_id)
-        versions = cdc.change_versions(conformed, self.key, self.cols)
+        conformed = cdc.conform_to_schema(routed, self.image_schema)
+        rejected = conformed.select("topic", "partition", "offset", cdc.quarantine_status(conformed, self.key).alias("status"),
+                                    F.col("value").cast("string").alias("value")).where(F.col("status") != cdc.CHANGE)
+        write_batch(rejected, self.quarantine_root, batch_id)
+        versions = cdc.change_versions(conformed.where(F.col("status") == cdc.CHANGE), self.key, self.cols)
         # Reduced per key within the batch, so a key changed many times is stored once.
         write_batch(cdc.merge_versions(versions, self.key, self.cols), self.versions_root, batch_id)
         if (batch_id + 1) % self.compact_every == 0:
@@ -208,8 +237,9 @@ class ChangeApplier:
         return spark.read.parquet(path)
 
     def quarantined(self, spark: SparkSession) -> DataFrame:
+        """The messages set aside, each record once, with their status."""
         schema = StructType.fromJson({"type": "struct", "fields": [
             {"name": n, "type": t, "nullable": True, "metadata": {}} for n, t in [
                 ("topic", "string"), ("partition", "integer"), ("offset", "long"), ("status", "string"),
                 ("value", "string")]]})
-        return read_batches(spark, self.quarantine_root, schema)
+        return read_batches(spark, self.quarantine_root, schema).drop("batch_id").distinct()

@@ -121,7 +121,7 @@ def test_binding_by_exact_name_and_rule_precedence(spark):
 
 
 def test_all_rules_run_without_a_cap(spark, sf_dir):
-    audits.register_inputs(spark, sf_dir)
+    spark = audits.rule_session(spark, sf_dir)
     rules = [audit.Rule(rule_id=i, rule_name=f"r{i}", sql=f"select {i} as res_count", fixed={"region_name": None})
              for i in range(11)]
     checks = audit.check_rules(spark, rules, audits.COUNT_NEEDS)
@@ -130,3 +130,12 @@ def test_all_rules_run_without_a_cap(spark, sf_dir):
     bad = audit.Rule(rule_id=99, rule_name="bad", sql="drop table network_resources", fixed={})
     assert not audit.check_rules(spark, [bad], audits.COUNT_NEEDS)[0].valid
     assert spark.table("network_resources").count() > 0
+
+
+def test_rules_see_only_the_audited_tables(spark, sf_dir):
+    spark.range(1).createOrReplaceTempView("other_view")
+    session = audits.rule_session(spark, sf_dir)
+    rules = [audit.Rule(rule_id=1, rule_name="a", sql="select count(*) as res_count from service_requests -- all", fixed={}),
+             audit.Rule(rule_id=2, rule_name="b", sql="select id as res_count from other_view", fixed={})]
+    assert [c.valid for c in audit.check_rules(session, rules, audits.COUNT_NEEDS)] == [True, False]
+    assert session.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")

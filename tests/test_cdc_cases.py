@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 from pyspark.sql import functions as F
@@ -124,3 +125,27 @@ def test_latest_offsets_take_the_last_line_of_a_partition(spark):
     log = spark.createDataFrame([(1, "meters,0,0,120"), (2, "meters,1,0,7"), (3, "meters,0,120,121")], "line_no bigint, value string")
     got = {r.partition: (r.from_position, r.position) for r in topics.latest_offsets(topics.parse_offset_log(log)).collect()}
     assert got == {0: (120, 121), 1: (0, 7)}
+
+
+def test_envelopes_are_taken_strictly(spark):
+    # Made-up messages for the test.
+    messages = {
+        '{"table": "S.ACCOUNT", "op_type": "I", "after": {"BALANCE": 12345678.9, "AGE": "12", "NAME": null, "RATE": -74.0}}': "change",
+        '{"table": "S.ACCOUNT"} and more': "malformed",
+        '{"table": "S.ACCOUNT"}{"table": "S.ACCOUNT"}': "malformed",
+        '{"table": 5, "op_type": "I"}': "no_table",
+        '{"table": {"a": "b"}}': "no_table",
+        '[{"table": "S.ACCOUNT"}]': "malformed",
+        ' {"table": "S.ACCOUNT", "after": 7}\n': "change",
+    }
+    rows = cdc.parse_changes(spark.createDataFrame([(m,) for m in messages], "value string")).collect()
+    assert {r.value: r.status for r in rows} == messages
+    assert rows[0].after == {"BALANCE": "12345678.9", "AGE": "12", "NAME": None, "RATE": "-74.0"}
+
+
+def test_only_plain_numbers_and_timestamps_are_converted(spark):
+    images = [{"BALANCE": "12d", "OPEN_TS": "2024-01-02T03:04:05"}, {"BALANCE": "-1.5e2", "OPEN_TS": "2024-01-02 03:04:05.5"}]
+    changes = spark.createDataFrame([(i, x, None) for i, x in enumerate(images)], "i int, after map<string,string>, before map<string,string>")
+    schema = StructType.fromDDL("balance double, open_ts timestamp_ntz")
+    rows = cdc.conform_to_schema(changes, schema).orderBy("i").collect()
+    assert [(r.balance, r.open_ts) for r in rows] == [(None, None), (-150.0, dt.datetime(2024, 1, 2, 3, 4, 5, 500000))]

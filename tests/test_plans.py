@@ -86,3 +86,13 @@ def test_hot_key_is_combined_before_the_shuffle(spark):
     out = keyed.put_cells(base, puts, seq="seq")
     assert out.where("rowkey = 'hot'").first().value == "29997"
     assert out.count() == 20_001
+
+
+@pytest.mark.parametrize("query", [
+    changes.classify_change_messages, changes.json_lines_field_census, changes.changes_per_table_daily,
+    changes.late_change_records, changes.publish_lag_quantiles, changes.flag_change_deletes,
+    changes.change_field_extract, changes.quarantine_by_status_daily, changes.field_update_frequency])
+def test_whole_messages_are_not_shuffled(spark, sf_dir, query):
+    plan = query(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    keys = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert keys and not any("value#" in line for line in keys)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tessera.functions import tokenize
 from tessera.operators.relational import word_count
 from tessera.plans import wordcount as wc
+from tessera.sources import write_dated_text
 from tests.conftest import assert_same_rows, duck_over
 
 
@@ -51,3 +52,11 @@ def test_request_word_count_day_from_millis(spark, sf_dir, tmp_path):
 def test_request_word_count_default_day_matches_sql(spark, sf_dir):
     got = wc.daily_request_word_count_folder(spark, sf_dir)
     assert_same_rows(got, duck_over(sf_dir).sql(wc.DAILY_REQUEST_WORD_COUNT_FOLDER_SQL), ["day", "word", "n"])
+
+
+def test_words_with_line_breaks_and_backslashes_come_back(spark, tmp_path):
+    # Made-up words for the test.
+    words = ["a\nb", "a\r\nb", "a\\nb", "\\", "\\\n", "\\\\n", "a\u2028b", "x,(1)", "", "\n"]
+    counts = spark.createDataFrame([(w, i) for i, w in enumerate(words)], "word string, n bigint")
+    path = write_dated_text(counts, str(tmp_path / "words_"), "2024-01-01")
+    assert {tuple(r) for r in wc.read_back_counts(spark, path).collect()} == {(w, i) for i, w in enumerate(words)}
