@@ -139,13 +139,15 @@ def describe_sets(docs: DataFrame, size: int) -> DataFrame:
 
 
 def index_entries(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``number, id``: what the sets of ``id, text`` are found by.
+    """``number, id, near``: what the sets of ``id, text`` are found by.
 
     Of equal sets that one task reads only the first is indexed, so a text with very many copies
-    brings at most one set of entries from each task.
+    brings at most one set of entries from each task.  Likewise, an entry whose number the task has
+    just met names the set that it met it with in ``near``, so only few entries of a number that a
+    large group shares are without one, and only those have to come together.
     """
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()
+        seen, known_numbers, known_ids = set(), np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 ids, numbers = [], []
@@ -156,12 +158,19 @@ def index_entries(docs: DataFrame, size: int, percent: int) -> DataFrame:
                         seen.add(known)
                         ids.append(key)
                         numbers.append(index_numbers(hashes, percent).view(np.int64))
-                if ids:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate(numbers)), pa.array(np.repeat(np.array(ids, np.int64), [len(x) for x in numbers]))],
-                        names=["number", "id"])
+                if not ids:
+                    continue
+                entries, owners = np.concatenate(numbers), np.repeat(np.array(ids, np.int64), [len(x) for x in numbers])
+                # The first owner of each number, those of earlier rows before those of these rows.
+                every, owner = np.r_[known_numbers, entries], np.r_[known_ids, owners]
+                distinct, first, which, n = np.unique(every, return_index=True, return_inverse=True, return_counts=True)
+                near = owner[first][which[len(known_numbers):]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(entries), pa.array(owners), pa.array(near, mask=near == owners)], names=["number", "id", "near"])
+                # Numbers that several sets share are few; the others are forgotten.
+                known_numbers, known_ids = distinct[n > 1], owner[first][n > 1]
 
-    return docs.where("id is not null").mapInArrow(index, "number long, id long")
+    return docs.where("id is not null").mapInArrow(index, "number long, id long, near long")
 
 
 def may_link(one: str, two: str, percent: int) -> Column:
@@ -253,9 +262,12 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
     members = written("members", named.join(classes, ["set_a", "set_b"]).select("id", "class").distinct())
     traits = sets.select("id", "n_shingles", "sketch")
 
-    # Every set is compared with the first one that it shares a number with.
-    first = F.min("id").over(Window.partitionBy("number"))
-    met = written("met", index_entries(texts, size, percent).withColumn("first", first).where("id <> first"))
+    # Every set is compared with one that it shares a number with: the one that its task has met, or
+    # else the first of those that are left.  Only the latter have to come together.
+    left = F.when(F.col("near").isNotNull(), F.col("id"))
+    first = F.coalesce("near", F.min("id").over(Window.partitionBy("number", left)))
+    met = written("met", index_entries(texts, size, percent)
+                  .select("number", "id", first.alias("first"), F.col("near").isNotNull().alias("in_task")).where("id <> first"))
     pairs = (met.select("id", "first").distinct()
                 .join(members.select("id", F.col("class").alias("x")), "id")
                 .join(members.select(F.col("id").alias("first"), F.col("class").alias("y")), "first")
@@ -271,13 +283,16 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
     # What is left: numbers that other sets of several groups share.  Those are compared across groups
     # unless the sketches prove that they differ in too many shingles.
     labels = members.join(grouped.withColumnRenamed("id", "class"), "class", "left").select("id", "class", F.coalesce("component", "class").alias("component"))
-    labelled = met.join(labels, "id").select("number", "class", "component")
+    # The first set of a number has been compared with all others unless tasks have met some of them.
+    firsts = met.where("not in_task").select("number", F.col("first").alias("id")).join(met.where("in_task"), "number", "left_semi")
+    labelled = met.select("number", "id").union(firsts.distinct()).join(labels, "id").select("number", "class", "component")
     several = labelled.groupBy("number").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("number")
     open_entries = written("open", labelled.join(several, "number").distinct().join(traits.withColumnRenamed("id", "class"), "class"))
     one, two = open_entries.alias("one"), open_entries.alias("two")
     across = written("across", one.join(two, (F.col("one.number") == F.col("two.number")) & (F.col("one.component") < F.col("two.component"))
                                              & may_link("one", "two", percent))
-                                  .select(F.col("one.class").alias("a"), F.col("two.class").alias("b")).distinct())
+                                  .select(F.greatest("one.class", "two.class").alias("a"), F.least("one.class", "two.class").alias("b"))
+                                  .distinct().join(candidates, ["a", "b"], "left_anti"))
     if not across.isEmpty():
         grouped = components(links.union(written("more", verified(across, texts, size, percent))))
 
