@@ -4,13 +4,22 @@ What counts is on how many distinct sites a line stands, not how often.  A Hyper
 the sites is kept for each line hash; sketches merge by aggregation, so a line that is everywhere
 is combined before it is shuffled.  A sketch is an estimate, so lines near the threshold get an
 exact count of their sites before anything is removed.
+
+Copies of one document bring its lines to many sites without making them boilerplate.  So the lines
+found are counted again over groups of like texts, each of which stands for one site.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.similar import components, shingles
+from tessera.llm.words import as_bytes, mix
 from tessera.session import fresh_dir
 from tessera.sources import read_parquet_table
 
@@ -23,6 +32,17 @@ MARGIN = 0.26
 #: A document with more of its characters than this in boilerplate is a copy of a whole document
 #: rather than a page with boilerplate on it, and stays as it is.
 MOST_REMOVED = 0.5
+#: Texts are like if so much of their signatures agrees, which estimates the Jaccard similarity of
+#: their word shingles with a standard deviation of 0.04.  Two near copies of one text, each with a
+#: similarity of 0.75 to it, have at least this much in common.
+LEAST_ALIKE = 0.5
+SHINGLE_WORDS = 5
+SIGNATURE = 128
+#: Texts are compared if one of so many runs of BAND numbers in their signatures is the same; of
+#: texts with a similarity of 0.6, 4 in 10,000 have none.
+BANDS = 32
+BAND = 3
+_FACTORS = mix(np.arange(1, SIGNATURE + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
 def line_sites(docs: DataFrame, site: str = "source", text: str = "text") -> DataFrame:
@@ -39,11 +59,8 @@ def _line_hash(line: Column) -> Column:
     return F.when(trimmed != "", F.xxhash64(trimmed))
 
 
-def boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text", least_sites: int = LEAST_SITES) -> DataFrame:
-    """Hashes of the lines that stand on ``least_sites`` or more distinct sites: ``line``, once each.
-
-    Null texts have no lines and null sites count for nothing.
-    """
+def widespread_lines(docs: DataFrame, site: str = "source", text: str = "text", least_sites: int = LEAST_SITES) -> DataFrame:
+    """Hashes of the lines that stand on ``least_sites`` or more distinct sites, copies included: ``line``, once each."""
     spark = docs.sparkSession
     folder = fresh_dir(spark, "line-spread")
     lines = line_sites(docs, site, text)
@@ -58,6 +75,58 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text",
     return sure.union(counted)
 
 
+def signature(data: np.ndarray) -> np.ndarray:
+    """The smallest shingle hash under each of SIGNATURE orders, 16 bits of it."""
+    hashes, least = shingles(data, SHINGLE_WORDS), np.full(SIGNATURE, np.iinfo(np.uint64).max)
+    for at in range(0, len(hashes), 512):
+        np.minimum(least, (hashes[at:at + 512, None] * _FACTORS).min(axis=0), out=least)
+    return (mix(least) >> np.uint64(48)).astype(np.uint16).view(np.int16)
+
+
+def like_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``id, component``: groups of like texts among the ``wanted`` ids of ``id, text``; texts like no other are left out."""
+    spark = texts.sparkSession
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            signed = [signature(as_bytes(text)) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(signed, pa.list_(pa.int16()))], names=["id", "signature"])
+
+    folder = fresh_dir(spark, "line-signatures")
+    texts.mapInArrow(sign, "id long, signature array<short>").join(wanted, "id", "left_semi").distinct().write.parquet(folder)
+    signed = spark.read.parquet(folder)
+    bands = signed.select("id", F.explode(F.array(*(
+        F.xxhash64(F.lit(i), F.slice("signature", BAND * i + 1, BAND)) for i in range(BANDS)))).alias("band"))
+    # Each text is compared with the first one of its band only, so the cost grows with a group's size, not its square.
+    first = bands.groupBy("band").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("band", "first")
+    pairs = bands.join(first, "band").where("id <> first").select("id", "first").distinct()
+    agreed = F.size(F.filter(F.zip_with("signature", "other", lambda x, y: x == y), lambda same: same))
+    links = (pairs.join(signed, "id").join(signed.toDF("first", "other"), "first")
+                  .where(agreed >= LEAST_ALIKE * SIGNATURE).select(F.col("id").alias("a"), F.col("first").alias("b")))
+    return components(links)
+
+
+def boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text", least_sites: int = LEAST_SITES) -> DataFrame:
+    """Hashes of the lines that stand on ``least_sites`` or more distinct sites: ``line``, once each.
+
+    Of a group of like texts only one site counts, so copies of a document don't make its lines
+    boilerplate.  Null texts have no lines and null sites count for nothing.
+    """
+    spark = docs.sparkSession
+    folder = fresh_dir(spark, "line-holders")
+    texts = docs.where(F.col(text).isNotNull()).select(F.xxhash64(text).alias("id"), F.col(text).alias("text"), F.col(site).alias("site"))
+    held = texts.where("site is not null").select(
+        "id", F.xxhash64(F.col("site").cast("string")).alias("site"), F.explode(F.array_distinct(F.transform(F.split("text", "\n"), _line_hash))).alias("line"))
+    held.join(widespread_lines(docs, site, text, least_sites), "line").distinct().write.parquet(folder)
+    held = spark.read.parquet(folder)
+    grouped = held.join(like_texts(texts.select("id", "text"), held.select("id").distinct()), "id", "left")
+    # A group's site is picked by a hash order of its own, so that no site is preferred over all groups.
+    one_site = (grouped.groupBy("line", F.coalesce("component", "id").alias("group"))
+                       .agg(F.min(F.col("site").bitwiseXOR(F.coalesce("component", "id"))).alias("picked"))
+                       .select("line", F.col("picked").bitwiseXOR(F.col("group")).alias("site")))
+    return one_site.distinct().groupBy("line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_sites).select("line")
+
+
 def remove_boilerplate(docs: DataFrame, key: str = "doc_id", site: str = "source", text: str = "text",
                        least_sites: int = LEAST_SITES) -> DataFrame:
     """Take boilerplate lines out of whole texts; adds ``n_removed``, the number of lines taken out.

@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tessera.llm import chunks, digests, lines, packing, quality, similar, token_store, warc
 from tessera.llm.tokens import default_vocabulary, encoder
 
@@ -92,6 +93,21 @@ def test_lines_on_many_sites_go(spark):
     assert got[50] == (None, 0) and got[51] == (notice, 0)
 
 
+def test_near_copies_keep_their_lines(spark):
+    made = np.random.default_rng(5).integers(0, 5000, (30, 12))
+    body = [" ".join(f"w{x}" for x in line) for line in made]
+    copies = [(i, "\n".join(line + " changed" * (i > 0 and at in (i, i + 12)) for at, line in enumerate(body)), f"s{i % 8}", 1) for i in range(16)]
+    notice = "All rights reserved."
+    pages = [(100 + i, f"{text(50 + i, 40)}\n{notice}", f"s{i % 8}", 1) for i in range(16)]
+    docs = spark.createDataFrame([(k, f"{t}\n{notice}", *rest) for k, t, *rest in copies] + pages, SCHEMA)
+    cleaned = lines.remove_boilerplate(docs)
+    got = {r.doc_id: (r.text, r.n_removed) for r in cleaned.collect()}
+    assert all(got[k] == (t, 1) for k, t, *_ in copies)
+    assert all(got[k] == (t.removesuffix(f"\n{notice}"), 1) for k, t, *_ in pages)
+    kept = corpus_pipeline.keep_one_of_similar(spark, cleaned, "").where("doc_id < 100").collect()
+    assert [r.doc_id for r in kept] == [0]
+
+
 def test_quality_ledger_and_ablations(spark, docs):
     ledger = quality.quality_ledger(docs).cache()
     got = {r.doc_id: r for r in ledger.collect()}
