@@ -32,8 +32,8 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take lines out of the texts that stand on many sources."""
-    cleaned = lines.remove_boilerplate(docs)
+    """Take lines out of the texts that stand on many sources; drop documents of nothing else."""
+    cleaned = lines.remove_boilerplate(docs).where("n_removed = 0 or text <> ''")
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -29,9 +29,6 @@ LEAST_SITES = 5
 #: within four of these of the threshold are counted exactly.
 SKETCH_BITS = 8
 MARGIN = 0.26
-#: A document with more of its characters than this in boilerplate is a copy of a whole document
-#: rather than a page with boilerplate on it, and stays as it is.
-MOST_REMOVED = 0.5
 #: Texts are like if so much of their signatures agrees, which estimates the Jaccard similarity of
 #: their word shingles with a standard deviation of 0.04.  Two near copies of one text, each with a
 #: similarity of 0.75 to it, have at least this much in common.
@@ -131,16 +128,16 @@ def remove_boilerplate(docs: DataFrame, key: str = "doc_id", site: str = "source
                        least_sites: int = LEAST_SITES) -> DataFrame:
     """Take boilerplate lines out of whole texts; adds ``n_removed``, the number of lines taken out.
 
-    All rows and other columns stay.  A null text stays null; a text without boilerplate, or with
-    more than MOST_REMOVED of it, stays as it was.  Rows of one key share their boilerplate.
+    All rows and other columns stay.  A null text stays null, a text without boilerplate stays as it
+    was, and a text of nothing but boilerplate becomes empty.  Rows of one key share their boilerplate.
     """
     shared = boilerplate_lines(docs, site, text, least_sites)
     by_doc = (docs.select(F.col(key).alias("_key"), F.explode(F.transform(F.split(text, "\n"), _line_hash)).alias("line"))
                   .join(shared, "line").groupBy("_key").agg(F.collect_set("line").alias("_shared")))
     lines = F.split(text, "\n")
     own = F.filter(lines, lambda x: ~F.coalesce(F.array_contains("_shared", _line_hash(x)), F.lit(False)))
-    rest = F.array_join(own, "\n")
-    removed = F.col("_shared").isNotNull() & (F.length(rest) >= (1 - MOST_REMOVED) * F.length(text))
+    rest = F.when(F.exists(own, lambda x: _line_hash(x).isNotNull()), F.array_join(own, "\n")).otherwise("")
+    removed = F.col("_shared").isNotNull() & F.col(text).isNotNull()
     joined = docs.join(by_doc, docs[key].eqNullSafe(F.col("_key")), "left")
     kept = [F.when(removed, rest).otherwise(F.col(text)).alias(text) if c == text else F.col(f"`{c}`") for c in docs.columns if c != "n_removed"]
     return joined.select(*kept, F.when(removed, F.size(lines) - F.size(own)).otherwise(0).alias("n_removed"))

@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tessera.llm import chunks, digests, lines, packing, quality, similar, token_store, warc
@@ -88,9 +89,13 @@ def test_similar_groups_equal_all_pairs(spark, docs, rows):
 def test_lines_on_many_sites_go(spark):
     notice = "All rights reserved."
     made = [(i, f"own line {i} with some words\n{notice}\nlast line {i} of it", f"s{i % 6}", 1) for i in range(12)] + [(50, None, "s1", 1), (51, notice, "s1", 1)]
-    got = {r.doc_id: (r.text, r.n_removed) for r in lines.remove_boilerplate(spark.createDataFrame(made, SCHEMA)).collect()}
+    made += [(52, f"{notice}\nshort\n{notice}", "s2", 1), (53, f"\n{notice}\n ", "s2", 1)]
+    docs = spark.createDataFrame(made, SCHEMA)
+    got = {r.doc_id: (r.text, r.n_removed) for r in lines.remove_boilerplate(docs).collect()}
     assert got[3] == ("own line 3 with some words\nlast line 3 of it", 1)
-    assert got[50] == (None, 0) and got[51] == (notice, 0)
+    assert got[50] == (None, 0) and got[51] == ("", 1) and got[52] == ("short", 2) and got[53] == ("", 1)
+    kept = corpus_pipeline.remove_shared_lines(spark, docs.withColumn("n_chars", F.length("text").cast("long")), "").collect()
+    assert {r.doc_id for r in kept} == {*range(12), 50, 52}
 
 
 def test_near_copies_keep_their_lines(spark):
