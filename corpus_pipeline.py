@@ -16,13 +16,22 @@ from tessera.sources import read_parquet_table
 
 #: A document whose language is less certain than this goes.
 LEAST_CERTAIN = 0.5
+#: So many bits per byte more than usual in its language, and a document is noise or in a language that
+#: was not learned.  Short texts vary more, by the second number over the root of their bytes.
+MOST_OVER = 3.0
+MOST_OVER_SHORT = 8.0
 POLICY = "1"
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognisable language; fill in languages that were not given."""
-    found = language.predict(docs, language.train(docs))
-    kept = found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_CERTAIN))
+    held_out = language.fold_of("text", 8) == 0
+    model = language.train(docs.where(~held_out))
+    usual = F.broadcast(language.usual_bits(docs.where(held_out), model))
+    found = language.predict(docs, model, with_bits=True).join(usual, "lang_pred", "left")
+    most = F.col("usual") + MOST_OVER + MOST_OVER_SHORT / F.sqrt("n_bytes")
+    kept = found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_CERTAIN)
+                       & F.coalesce(F.col("bits") <= most, F.lit(True)))
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

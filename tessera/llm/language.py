@@ -41,6 +41,11 @@ class LanguageModel:
         """Bits that each language needs for a whole text, as if it followed a line break."""
         return self.bits[grams(self.symbol_of, data)].sum(axis=0, dtype=np.float64)
 
+    def bits_per_byte(self, data: np.ndarray, length: float) -> float:
+        """The mean cost of a byte in a text of this code length; bytes that share a symbol are told apart at a fixed cost."""
+        shared = np.count_nonzero(self.symbol_of[data] == SYMBOLS - 1)
+        return float(length + shared * np.log2(257 - SYMBOLS)) / len(data)
+
 
 def grams(symbol_of: np.ndarray, data: np.ndarray) -> np.ndarray:
     """For each byte, the number of the run of ORDER + 1 symbols that ends there."""
@@ -113,35 +118,55 @@ def train(docs: DataFrame, text: str = "text", language: str = "lang", max_docs:
     return LanguageModel(languages, symbol_of, bits)
 
 
-def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+def predict(docs: DataFrame, model: LanguageModel, text: str = "text", with_bits: bool = False) -> DataFrame:
     """Adds ``lang_pred`` and ``score``, the probability of that language if all are as likely before.
 
     A text that is null or has no letter gets UNKNOWN and 0.  All rows and columns are kept.
+    ``with_bits`` also adds ``n_bytes`` and ``bits``, the bits per byte under that language; both are
+    null without a prediction.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    added = {"lang_pred": "string", "score": "double"} | ({"n_bytes": "long", "bits": "double"} if with_bits else {})
+    kept = [c for c in docs.columns if c not in added]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for batch in batches:
-            best, sure = [], []
+            best, sure, sizes, bits = [], [], [], []
             for body in batch.column("_lowered"):
                 if not body.is_valid or not known.languages:
                     best.append(UNKNOWN)
                     sure.append(0.0)
+                    sizes.append(None)
+                    bits.append(None)
                     continue
-                lengths = known.code_lengths(as_bytes(body))
+                data = as_bytes(body)
+                lengths = known.code_lengths(data)
                 least = int(lengths.argmin())
                 best.append(known.languages[least])
                 sure.append(float(1 / np.exp2(np.maximum(lengths[least] - lengths, -1000)).sum()))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(best, pa.string()), pa.array(sure, pa.float64())],
-                                             names=[*kept, "lang_pred", "score"])
-
-    schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept), "lang_pred string", "score double"])
+                if with_bits:
+                    sizes.append(len(data))
+                    bits.append(known.bits_per_byte(data, lengths[least]))
+            found = [pa.array(best, pa.string()), pa.array(sure, pa.float64())]
+            if with_bits:
+                found += [pa.array(sizes, pa.int64()), pa.array(bits, pa.float64())]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *found], names=[*kept, *added])
+
+    schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept), *(f"{c} {kind}" for c, kind in added.items())])
     lettered = F.when(F.col(text).rlike(r"\p{L}"), F.lower(text))
     return docs.select(*(F.col(f"`{c}`") for c in kept), lettered.alias("_lowered")).mapInArrow(score, schema)
 
 
+def usual_bits(docs: DataFrame, model: LanguageModel, text: str = "text", language: str = "lang") -> DataFrame:
+    """``lang_pred, usual``: the median bits per byte of labelled texts that the model recognises, for each language.
+
+    Texts that the model was trained on cost less than others, so ``docs`` should be held out.
+    """
+    known = predict(docs.select(text, language), model, text, with_bits=True).where(F.col("lang_pred") == F.col(language))
+    return known.groupBy("lang_pred").agg(F.percentile_approx("bits", 0.5).alias("usual"))
+
+
 def fold_of(key: str, folds: int) -> Column:
     """A fixed split of rows: the crc32 of the key as text, modulo the number of folds."""
     return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % folds

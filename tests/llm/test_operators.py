@@ -113,6 +113,16 @@ def test_near_copies_keep_their_lines(spark):
     assert [r.doc_id for r in kept] == [0]
 
 
+def test_noise_and_unknown_languages_go(spark):
+    words = {"en": "the river and stone were quiet under their old lantern".split(), "de": "der fluss und die steine waren still unter ihrer laterne".split()}
+    draw = np.random.default_rng(7)
+    made = [(i, " ".join(draw.choice(words[name], 60)), name if i % 5 else None) for i, name in enumerate(["en", "de"] * 60)]
+    # Made up for the test: random letters, and a sentence in a language that no text is labelled with.
+    odd = [(200, "".join(draw.choice(list("abcdefghijklmnopqrstuvwxyz "), 300)), None), (201, "Тихая река текла мимо старых камней. " * 3, None)]
+    kept = corpus_pipeline.identify_language(spark, spark.createDataFrame(made + odd, "doc_id long, text string, lang string"), "").collect()
+    assert {r.doc_id: r.lang for r in kept} == {i: ["en", "de"][i % 2] for i in range(120)}
+
+
 def test_quality_ledger_and_ablations(spark, docs):
     ledger = quality.quality_ledger(docs).cache()
     got = {r.doc_id: r for r in ledger.collect()}
