@@ -8,6 +8,32 @@ from pyspark.sql import functions as F
 from tessera.functions.text import ColumnOrName, _col
 
 STRING_MAP = "map<string,string>"
+#: A noncharacter, which no exchanged text holds.
+MARK = "\uFDD0"
+# Numbers that Spark's JSON reader would write differently: those with an exponent, zeros at the end of
+# the fraction, very large, small or long ones.  It may also match in strings, which does no harm.
+_REWRITTEN = (r"[:,\[](?<![0-9]:)\s*+(?:-0(?![0-9.])|-?(?=[0-9]++[.eE])"
+              r"(?!(?:0|[1-9][0-9]{0,6})\.(?:0|(?!00)[0-9]{0,6}[1-9])(?![0-9eE])))")
+# Text up to a number outside of strings, then that number.  One that JSON doesn't allow isn't
+# matched, so the parser still meets and refuses it.  Possessive: nothing is tried twice.
+_NUMBER = (r'\G([^"0-9\-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9\-]*+)*+)'
+           r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+\-]?[0-9]++)?+(?![0-9.eE+\-]))")
+
+
+def exact_numbers(text: Column) -> Column:
+    """JSON text in which numbers keep their text when they are read as strings.
+
+    Spark's JSON reader writes some numbers anew (``1.50`` as ``1.5``, ``1e5`` as ``100000.0``).  Texts
+    with such numbers get all their numbers turned into strings that start with ``MARK``, which tells
+    them from real strings until :func:`plain_text` removes it.
+    """
+    return F.when(text.rlike(_REWRITTEN), F.regexp_replace(text, _NUMBER, f'$1"{MARK}$2"')).otherwise(text)
+
+
+def plain_text(value: Column) -> Column:
+    """The text of a value read from :func:`exact_numbers`, marks removed, also inside nested values."""
+    unmarked = F.regexp_replace(value, f'^{MARK}|"{MARK}([^"]*)"', "$1")
+    return F.when(value.contains(MARK), unmarked).otherwise(value)
 
 
 def json_to_map(c: ColumnOrName) -> Column:
@@ -17,7 +43,7 @@ def json_to_map(c: ColumnOrName) -> Column:
     null value.  Anything that is not a JSON object (truncated text, arrays, scalars)
     gives null.
     """
-    return F.from_json(_col(c), STRING_MAP)
+    return F.transform_values(F.from_json(exact_numbers(_col(c)), STRING_MAP), lambda _, v: plain_text(v))
 
 
 def json_field(c: ColumnOrName, path: str, type_name: str = "string") -> Column:
@@ -25,7 +51,7 @@ def json_field(c: ColumnOrName, path: str, type_name: str = "string") -> Column:
 
     Values of another shape or not convertible to ``type_name`` give null, never an error.
     """
-    value = F.get_json_object(_col(c), path)
+    value = plain_text(F.get_json_object(exact_numbers(_col(c)), path))
     return value if type_name == "string" else value.try_cast(type_name)
 
 

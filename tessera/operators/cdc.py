@@ -28,16 +28,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType, VariantType
 
 from tessera.functions import map_lookup_ignore_case
+from tessera.functions.json import MARK, exact_numbers, plain_text
 
 CORRUPT = "_corrupt_record"
 
-# Variants keep the JSON type, which tells text from numbers, and decimals as they are written.
-_IMAGE = MapType(StringType(), VariantType())
+_IMAGE = MapType(StringType(), StringType())
 ENVELOPE_SCHEMA = StructType(
-    [StructField(n, VariantType()) for n in ("table", "op_type")]
-    + [StructField(n, StringType()) for n in ("op_ts", "current_ts", "pos")]
-    + [StructField("primary_keys", ArrayType(StringType())), StructField("tokens", MapType(StringType(), StringType())),
-       StructField("before", _IMAGE), StructField("after", _IMAGE), StructField(CORRUPT, StringType())])
+    [StructField(n, StringType()) for n in ("table", "op_type", "op_ts", "current_ts", "pos")]
+    + [StructField("primary_keys", ArrayType(StringType()))]
+    + [StructField(n, _IMAGE) for n in ("tokens", "before", "after")])
+# Messages must be JSON as the standard has it.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 ENVELOPE_COLUMNS = ["table", "op_type", "op_ts", "current_ts", "pos", "primary_keys", "tokens", "before", "after"]
 
@@ -58,12 +59,18 @@ def zoneless_timestamp(c: Column, separators: str = " T") -> Column:
     return F.when(c.rlike(_TIMESTAMP_TEXT % separators), c.try_cast("timestamp_ntz"))
 
 
-def _string_member(c: Column) -> Column:
-    """The text of a JSON string; null for a member of another type."""
-    return F.when(F.schema_of_variant(c) == "STRING", c.cast("string"))
+def _string_member(value: Column, text: Column, name: str) -> Column:
+    """A member if it is a JSON string, else null.
+
+    Other values are read as their text; only for texts that look so is the member's type looked up.
+    """
+    typed = F.from_json(text, StructType([StructField(name, VariantType())]))[name]
+    other = value.rlike(rf"^(?:[{{\[0-9\-{MARK}]|true$|false$)") & ~F.schema_of_variant(typed).eqNullSafe(F.lit("STRING"))
+    return F.when(~other, value)
 
 
-def parse_changes(df: DataFrame, col: str = "value", fields: Sequence[str] = ENVELOPE_COLUMNS) -> DataFrame:
+def parse_changes(df: DataFrame, col: str = "value", fields: Sequence[str] = ENVELOPE_COLUMNS,
+                  marked_images: bool = False) -> DataFrame:
     """Unpack each message into envelope columns and a ``status``.
 
     ``status`` is ``malformed`` when the text is not one JSON object and nothing else,
@@ -73,34 +80,40 @@ def parse_changes(df: DataFrame, col: str = "value", fields: Sequence[str] = ENV
     is a null value).  Malformed rows have null envelope columns.  Other input columns
     are kept.  ``fields`` limits the envelope columns parsed and returned (``table``
     is always parsed); leaving out the row images makes the parse much cheaper.
+    With ``marked_images``, numbers in images keep the mark of
+    :func:`tessera.functions.json.exact_numbers`; :func:`after_images` and
+    :func:`conform_to_schema` remove it from the few values that they pick.
     """
     wanted = [n for n in ENVELOPE_COLUMNS if n in set(fields) | {"table"}]
-    schema = StructType([ENVELOPE_SCHEMA[n] for n in wanted] + [ENVELOPE_SCHEMA[CORRUPT]])
+    schema = ArrayType(StructType([ENVELOPE_SCHEMA[n] for n in wanted]))
     text = F.col(col).cast("string")
-    parsed = F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    # The message is read as the first of two members of an array.  If anything else than one
+    # object stands in it, the array can't be read or the second member isn't where it should be.
+    end = F.lit(f',{{"table":"{MARK}"}}]')
+    body = exact_numbers(text) if {"primary_keys", "tokens", "before", "after"} & set(wanted) else text
+    parsed = F.from_json(F.concat(F.lit("["), body, end), schema, _STRICT)
     # One row in, one row out.  Producing the parsed envelope from a generator keeps the
     # parse in one place: the optimizer would otherwise copy the from_json call into every
     # expression and pushed-down filter that uses a field, parsing each message many times.
-    # The struct parser stops at the end of the object; text behind it shows when the message
-    # is taken as one member of an array.
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))).eqNullSafe(F.lit(2))
-    out = df.select("*", F.inline(F.array(F.struct(parsed.alias("_env"), alone.alias("_alone")))))
-    # The struct parser also flags objects with one wrongly shaped member; those are
-    # still objects, which a scan of the top-level keys confirms (only for flagged rows).
-    malformed = (F.col("_env").isNull() | ~F.col("_alone")
-                 | (F.col(f"_env.{CORRUPT}").isNotNull() & F.json_object_keys(text).isNull()))
-    status = (F.when(malformed, F.lit(MALFORMED))
-              .when(_string_member(F.col("_env.table")).isNull(), F.lit(NO_TABLE)).otherwise(CHANGE))
+    out = df.select("*", F.inline(F.array(F.struct(parsed.alias("_parsed")))))
+    env = F.get("_parsed", F.lit(0))
+    whole = (F.size("_parsed") == 2) & F.get("_parsed", F.lit(1))["table"].eqNullSafe(F.lit(MARK)) & env.isNotNull()
+    table = _string_member(env["table"], text, "table")
+    status = F.when(~F.coalesce(whole, F.lit(False)), F.lit(MALFORMED)).when(table.isNull(), F.lit(NO_TABLE)).otherwise(CHANGE)
     out = out.withColumn("status", status)
     columns = []
     for name in wanted:
-        value = F.col(f"_env.{name}")
+        value = env[name]
         if name in ("op_ts", "current_ts"):
             value = zoneless_timestamp(value)
         elif name in ("table", "op_type"):
-            value = _string_member(value)
-        elif name in ("before", "after"):
-            value = F.transform_values(value, lambda _, v: _member_text(v))
+            value = _string_member(value, text, name)
+        elif name == "pos":
+            value = plain_text(value)
+        elif name == "primary_keys":
+            value = F.transform(value, plain_text)
+        elif name == "tokens" or not marked_images:
+            value = F.transform_values(value, lambda _, v: plain_text(v))
         columns.append(F.when(F.col("status") != MALFORMED, value).alias(name))
     return out.select(*[c for c in df.columns], "status", *columns)
 
@@ -134,7 +147,7 @@ def after_images(changes: DataFrame, cols: Sequence[str]) -> DataFrame:
     """
     img = image(changes)
     out = changes.withColumn("_img", img)
-    return out.select(*changes.columns, *[map_lookup_ignore_case("_img", c)[0].alias(c) for c in cols]).drop("_img")
+    return out.select(*changes.columns, *[plain_text(map_lookup_ignore_case("_img", c)[0]).alias(c) for c in cols]).drop("_img")
 
 
 def _convert(text: Column, dtype: DataType) -> Column:
@@ -160,7 +173,7 @@ def conform_to_schema(changes: DataFrame, schema: StructType, present_suffix: st
     values, flags = [], []
     for field in schema.fields:
         text, present = map_lookup_ignore_case("_img", field.name)
-        values.append(_convert(text, field.dataType).alias(field.name))
+        values.append(_convert(plain_text(text), field.dataType).alias(field.name))
         flags.append(present.alias(field.name + present_suffix))
     out = out.select(*changes.columns, *values, *flags)
     present_cols = F.filter(
@@ -169,16 +182,6 @@ def conform_to_schema(changes: DataFrame, schema: StructType, present_suffix: st
     return out.withColumn("present_cols", present_cols)
 
 
-def _member_text(v: Column) -> Column:
-    """The text of a member: strings without quotes, and numbers never in exponent form.
-
-    A variant drops zeros at the end of a decimal; one of them stays, as in ``74.0``.
-    """
-    text = v.cast("string")
-    whole = F.schema_of_variant(v).startswith("DECIMAL") & ~text.contains(".")
-    return F.when(whole, F.concat(text, F.lit(".0"))).otherwise(text)
-
-
 def quarantine_status(conformed: DataFrame, key: str) -> Column:
     """Status of each message, with changes that can't be applied told apart.
 

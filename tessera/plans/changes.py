@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tessera.functions.json import plain_text
 from tessera.functions.times import seconds_between
 from tessera.operators import cdc, keyed
 from tessera.plans.inputs import table
@@ -53,8 +54,8 @@ def once_each(messages: DataFrame, *columns: str | Column) -> DataFrame:
 
 def routed_changes(spark: SparkSession, folder: str, dedup: bool = True,
                    fields=cdc.ENVELOPE_COLUMNS) -> DataFrame:
-    """Parsed and routed change messages with ``status`` and ``target``."""
-    parsed = cdc.parse_changes(change_records(spark, folder, dedup), fields=fields)
+    """Parsed and routed change messages with ``status`` and ``target``; numbers in images are marked."""
+    parsed = cdc.parse_changes(change_records(spark, folder, dedup), fields=fields, marked_images=True)
     return cdc.route_changes(parsed, KNOWN_TARGETS)
 
 
@@ -113,14 +114,14 @@ def render_change_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def change_field_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Top-level and nested fields of each change message; null when absent or unparsable."""
-    parsed = cdc.parse_changes(change_records(spark, folder, dedup=False), fields=("op_type", "before", "after"))
+    parsed = cdc.parse_changes(change_records(spark, folder, dedup=False), fields=("op_type", "before", "after"), marked_images=True)
     ok = F.col("status") != cdc.MALFORMED
     return once_each(
         parsed,
         F.when(ok, F.col("table")).alias("table"),
         F.when(ok, F.col("op_type")).alias("op_type"),
-        F.try_element_at("after", F.lit("ID")).try_cast("bigint").alias("after_id"),
-        F.try_element_at("before", F.lit("NAME")).alias("before_name"))
+        plain_text(F.try_element_at("after", F.lit("ID"))).try_cast("bigint").alias("after_id"),
+        plain_text(F.try_element_at("before", F.lit("NAME"))).alias("before_name"))
 
 
 def _apply(spark: SparkSession, folder: str, upto: str | None = None) -> DataFrame:

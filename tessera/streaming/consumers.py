@@ -211,8 +211,8 @@ class ChangeApplier:
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         # Parsing again for each output is cheaper than caching the parsed images.
-        routed = cdc.route_changes(cdc.parse_changes(batch, fields=("op_type", "pos", "before", "after")),
-                                   self.known)
+        parsed = cdc.parse_changes(batch, fields=("op_type", "pos", "before", "after"), marked_images=True)
+        routed = cdc.route_changes(parsed, self.known)
         conformed = cdc.conform_to_schema(routed, self.image_schema)
         rejected = conformed.select("topic", "partition", "offset", cdc.quarantine_status(conformed, self.key).alias("status"),
                                     F.col("value").cast("string").alias("value")).where(F.col("status") != cdc.CHANGE)

@@ -149,3 +149,23 @@ def test_only_plain_numbers_and_timestamps_are_converted(spark):
     schema = StructType.fromDDL("balance double, open_ts timestamp_ntz")
     rows = cdc.conform_to_schema(changes, schema).orderBy("i").collect()
     assert [(r.balance, r.open_ts) for r in rows] == [(None, None), (-150.0, dt.datetime(2024, 1, 2, 3, 4, 5, 500000))]
+
+
+def test_numbers_keep_their_text_and_no_image_is_lost(spark):
+    # Made-up messages for the test: numbers that a JSON library would write differently, and a repeated key.
+    numbers = ["99999999999999999999", "1.50", "1e5", "-0", "0.0001", "12345678.9", "7", "-3.25E-2"]
+    message = '{"table": "S.ACCOUNT", "pos": "1", "primary_keys": [12345678.9, "x"], "tokens": {"T": 1.50}, "after": {"ID": 5, "NOTE": "a, 1.50", '
+    message += '"SUB": {"a": 1, "a": 2.50, "s": "q\\" 1"}, ' + ", ".join(f'"N{i}": {n}' for i, n in enumerate(numbers)) + "}}"
+    bad = [message + "]", message + ',{"a": 1}', message.replace("1.50", "01.50"), message.replace("1.50", "1.5.0"), "[" + message + "]", message[:-1]]
+    escapes = '{"table": "S.ACCOUNT", "after": {"ID": 1, "R": 1.50, "NAME": "' + r"\"\n" * 50_000 + '"}}'
+    rows = cdc.parse_changes(spark.createDataFrame([(m,) for m in [message, escapes, *bad]], "value string")).collect()
+    assert [r.status for r in rows] == ["change", "change"] + ["malformed"] * len(bad)
+    image = rows[0].after
+    assert [image[f"N{i}"] for i in range(len(numbers))] == numbers
+    assert (image["ID"], image["NOTE"], image["SUB"]) == ("5", "a, 1.50", '{"a":1,"a":2.50,"s":"q\\" 1"}')
+    assert (rows[0].primary_keys, rows[0].tokens) == (["12345678.9", "x"], {"T": "1.50"})
+    assert rows[1].after["R"] == "1.50" and len(rows[1].after["NAME"]) == 100_000
+    marked = cdc.parse_changes(spark.createDataFrame([(message,)], "value string"), marked_images=True)
+    conformed = cdc.conform_to_schema(marked, StructType.fromDDL("id long, n1 string, n2 double")).first()
+    assert (conformed.id, conformed.n1, conformed.n2) == (5, "1.50", 100000.0)
+    assert cdc.after_images(marked, ["n7", "sub"]).first()["n7"] == "-3.25E-2"

@@ -46,6 +46,12 @@ def test_utf8_and_day(spark):
     assert bytes(row.b) == "无法归类".encode() and row.d == "2026-03-31"
 
 
+def test_json_numbers_keep_their_text(spark):
+    df = spark.createDataFrame([('{"a": 12345678.9, "b": {"c": [1.50, "x"]}}',)], "v string")
+    row = df.select(fn.json_to_map("v").alias("m"), fn.json_field("v", "$.a").alias("a"), fn.json_field("v", "$.b").alias("b")).first()
+    assert row.m == {"a": "12345678.9", "b": '{"c":[1.50,"x"]}'} and (row.a, row.b) == ("12345678.9", '{"c":[1.50,"x"]}')
+
+
 def test_json_field_and_map(spark):
     doc = json.dumps({"table": "S.T", "after": {"ID": "7", "NAME": None}})
     df = spark.createDataFrame([(doc,), ("{bad",)], "v string")
