@@ -118,6 +118,19 @@ def distinct_units(texts: DataFrame, model: str) -> DataFrame:
     return counts.mapInArrow(count, "short string, n long, pieces long")
 
 
+def _frequent(pieces: DataFrame, most: int) -> DataFrame:
+    """The pre-tokens above the least frequency at which there are at most so many."""
+    level = F.floor(F.log2("n") * 8).cast("int")
+    sizes = pieces.groupBy(level.alias("level")).agg(F.count(F.lit(1)).alias("size")).collect()  # a few hundred levels
+    total, least = 0, None
+    for row in sorted(sizes, reverse=True):
+        total += row.size
+        if total > most:
+            break
+        least = row.level
+    return pieces.where(level >= least if least is not None else F.lit(False)).select("short", "pieces")
+
+
 def count_tokens(docs: DataFrame, key: str = "doc_id", text: str = "text", model: str | None = None, known: int = KNOWN) -> DataFrame:
     """Per row of ``docs``: its key, ``n_bytes`` of UTF-8 and ``n_tokens`` of its whole text.
 
@@ -130,7 +143,7 @@ def count_tokens(docs: DataFrame, key: str = "doc_id", text: str = "text", model
     folder = fresh_dir(spark, "pre-tokens")
     distinct_units(texts.select("text"), path).write.parquet(folder)
     pieces = spark.read.parquet(folder)
-    frequent = pieces.orderBy(F.desc("n"), "short").limit(known).select("short", "pieces").toPandas()
+    frequent = _frequent(pieces, known).toPandas()
     at_hand = dict(zip(frequent["short"], frequent["pieces"].tolist()))
     names = ["key", "body", "short", "n", "n_bytes"]
 
