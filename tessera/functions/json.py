@@ -14,10 +14,15 @@ MARK = "\uFDD0"
 # the fraction, very large, small or long ones.  It may also match in strings, which does no harm.
 _REWRITTEN = (r"[:,\[](?<![0-9]:)\s*+(?:-0(?![0-9.])|-?(?=[0-9]++[.eE])"
               r"(?!(?:0|[1-9][0-9]{0,6})\.(?:0|(?!00)[0-9]{0,6}[1-9])(?![0-9eE])))")
-# Text up to a number outside of strings, then that number.  One that JSON doesn't allow isn't
-# matched, so the parser still meets and refuses it.  Possessive: nothing is tried twice.
-_NUMBER = (r'\G([^"0-9\-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9\-]*+)*+)'
-           r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+\-]?[0-9]++)?+(?![0-9.eE+\-]))")
+# One that JSON doesn't allow isn't matched, so the parser still meets and refuses it.
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+\-]?[0-9]++)?+(?![0-9.eE+\-])"
+
+
+def _marked(text: Column, scalar: str, starts: str) -> Column:
+    """Scalars outside of strings, by their pattern and first characters, as strings behind ``MARK``."""
+    # Possessive, so nothing is tried twice and long texts need no deep recursion.
+    gap = rf'[^"{starts}]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"{starts}]*+)*+'
+    return F.regexp_replace(text, rf"\G({gap})({scalar})", f'$1"{MARK}$2"')
 
 
 def exact_numbers(text: Column) -> Column:
@@ -27,7 +32,13 @@ def exact_numbers(text: Column) -> Column:
     with such numbers get all their numbers turned into strings that start with ``MARK``, which tells
     them from real strings until :func:`plain_text` removes it.
     """
-    return F.when(text.rlike(_REWRITTEN), F.regexp_replace(text, _NUMBER, f'$1"{MARK}$2"')).otherwise(text)
+    return F.when(text.rlike(_REWRITTEN), _marked(text, _NUMBER, r"0-9\-")).otherwise(text)
+
+
+def typed_scalars(text: Column) -> Column:
+    """As :func:`exact_numbers`, but every number, ``true`` and ``false`` is marked: other values are strings,
+    objects and arrays."""
+    return _marked(text, f"{_NUMBER}|true|false", r"0-9\-tf")
 
 
 def plain_text(value: Column) -> Column:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType, VariantType
 
 from tessera.functions import map_lookup_ignore_case
-from tessera.functions.json import MARK, exact_numbers, plain_text
+from tessera.functions.json import MARK, exact_numbers, plain_text, typed_scalars
 
 CORRUPT = "_corrupt_record"
 
@@ -70,7 +70,7 @@ def _string_member(value: Column, text: Column, name: str) -> Column:
 
 
 def parse_changes(df: DataFrame, col: str = "value", fields: Sequence[str] = ENVELOPE_COLUMNS,
-                  marked_images: bool = False) -> DataFrame:
+                  marked_images: bool = False, typed: bool = False) -> DataFrame:
     """Unpack each message into envelope columns and a ``status``.
 
     ``status`` is ``malformed`` when the text is not one JSON object and nothing else,
@@ -82,7 +82,8 @@ def parse_changes(df: DataFrame, col: str = "value", fields: Sequence[str] = ENV
     is always parsed); leaving out the row images makes the parse much cheaper.
     With ``marked_images``, numbers in images keep the mark of
     :func:`tessera.functions.json.exact_numbers`; :func:`after_images` and
-    :func:`conform_to_schema` remove it from the few values that they pick.
+    :func:`conform_to_schema` remove it from the few values that they pick.  With ``typed`` too, all
+    numbers, true and false are marked, which tells the types of values.
     """
     wanted = [n for n in ENVELOPE_COLUMNS if n in set(fields) | {"table"}]
     schema = ArrayType(StructType([ENVELOPE_SCHEMA[n] for n in wanted]))
@@ -90,7 +91,7 @@ def parse_changes(df: DataFrame, col: str = "value", fields: Sequence[str] = ENV
     # The message is read as the first of two members of an array.  If anything else than one
     # object stands in it, the array can't be read or the second member isn't where it should be.
     end = F.lit(f',{{"table":"{MARK}"}}]')
-    body = exact_numbers(text) if {"primary_keys", "tokens", "before", "after"} & set(wanted) else text
+    body = typed_scalars(text) if typed else exact_numbers(text) if {"primary_keys", "tokens", "before", "after"} & set(wanted) else text
     parsed = F.from_json(F.concat(F.lit("["), body, end), schema, _STRICT)
     # One row in, one row out.  Producing the parsed envelope from a generator keeps the
     # parse in one place: the optimizer would otherwise copy the from_json call into every

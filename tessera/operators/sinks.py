@@ -98,10 +98,11 @@ def write_hashed_table(df: DataFrame, name: str, key: str, path: str, buckets: i
 
     The key is checked first and nothing is written if it fails.  Buckets are sorted by
     key, so later joins and aggregations on the key read the table without a shuffle
-    and point lookups prune to one bucket.
+    and point lookups prune to one bucket.  Rows are dealt by bucket before the write, so
+    each bucket is one task's work and one file; choose ``buckets`` by the table's size.
     """
     check_unique_key(df, key)
-    (df.write.mode("overwrite").format("parquet")
+    (df.repartition(buckets, key).write.mode("overwrite").format("parquet")
        .bucketBy(buckets, key).sortBy(key)
        .option("path", path)
        .saveAsTable(name))

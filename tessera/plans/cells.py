@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import reverse_key, strip_space, utf8_convert
-from tessera.operators import keyed
+from tessera.operators import keyed, timelines
 from tessera.plans.inputs import table
 from tessera.plans.requests import normalized_status
 from tessera.session import fresh_dir
@@ -205,6 +205,11 @@ def apply_cell_mutations(spark: SparkSession, folder: str, path: str | None = No
     return _write_state(state, path or fresh_dir(spark, "cells_mutated"))
 
 
+def cell_mutation_noops(spark: SparkSession, folder: str) -> DataFrame:
+    """Per kind, how many mutations there are and how many changed nothing when applied in order."""
+    return timelines.mutation_noops(_cells(spark, folder), table(spark, folder, "cell_mutations"))
+
+
 def _open_keys(spark: SparkSession, folder: str) -> DataFrame:
     return (table(spark, folder, "service_requests").where(normalized_status() == "open")
             .select(reverse_key("sr_id").alias("rowkey")))

@@ -16,6 +16,7 @@ from tessera.sources.catalog import (
     describe_table,
     insert_select,
     list_catalog,
+    publish_table,
     read_table,
     refresh_table,
     sql_over_global_views,
@@ -31,6 +32,7 @@ __all__ = [
     "insert_select",
     "json_strings_to_table",
     "list_catalog",
+    "publish_table",
     "read_delimited",
     "read_jdbc",
     "read_json",

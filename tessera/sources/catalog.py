@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.session import fresh_dir
+
 
 def sql_over_views(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:
     """Name DataFrames as session views and run SQL over them."""
@@ -32,6 +34,19 @@ def list_catalog(spark: SparkSession, db: str | None = None) -> DataFrame:
     return spark.sql(f"SHOW TABLES IN {db}")
 
 
+def publish_table(df: DataFrame, database: str, name: str) -> None:
+    """Store a DataFrame whole as ``database.name``, replacing an earlier table of that name.
+
+    The rows are written to a new folder first, and the name then moves there, so that a failed
+    write leaves the earlier table as it was.  Earlier folders are not removed.
+    """
+    spark, folder = df.sparkSession, fresh_dir(df.sparkSession, f"{database}-{name}")
+    df.write.parquet(folder)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+    spark.catalog.createTable(f"`{database}`.`{name}`", path=folder, source="parquet")
+
+
 def describe_table(spark: SparkSession, name: str) -> DataFrame:
     """Ordered column names and short type names of a table or view.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,14 +66,23 @@ def archive_from_ledger(spark: SparkSession, path: str, topic_names: Sequence[st
             .select(*stream.columns))
 
 
-def kafka_from_ledger(spark: SparkSession, servers: str, topic_names: Sequence[str], ledger: str, **options) -> DataFrame:
+def kafka_starts(saved: Iterable[tuple[str, int, int]], partitions: Mapping[str, int]) -> str:
+    """Kafka's start offsets for all partitions of the topics: the saved position, else the first record.
+
+    Kafka refuses start offsets that lack a partition, such as one added since the positions were saved.
+    """
+    known = {(topic, number): position for topic, number, position in saved}
+    return starting_offsets_json((topic, n, known.get((topic, n))) for topic, count in partitions.items() for n in range(count))
+
+
+def kafka_from_ledger(spark: SparkSession, servers: str, partitions: Mapping[str, int], ledger: str, **options) -> DataFrame:
     """Subscribe to Kafka from the positions that a ledger holds (see :func:`archive_from_ledger`).
 
-    ``options`` are those of :func:`tessera.streaming.sources.kafka_stream`.
+    ``partitions`` gives each topic's present number of partitions; ``options`` are those of
+    :func:`tessera.streaming.sources.kafka_stream`.
     """
-    saved = ledger_positions(spark, ledger).where(F.col("topic").isin(*topic_names)).collect()
-    starts = starting_offsets_json(tuple(r) for r in saved) if saved else "earliest"
-    return kafka_stream(spark, servers, topic_names, starting_offsets=starts, **options)
+    saved = ledger_positions(spark, ledger).collect()
+    return kafka_stream(spark, servers, list(partitions), starting_offsets=kafka_starts(map(tuple, saved), partitions), **options)
 
 
 def deliver_decoded(stream: DataFrame, out: str, checkpoint: str) -> None:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators import relational as rel
 from tessera.plans import accounts, requests, resources
@@ -114,3 +115,24 @@ def test_ctrl_a_export_keeps_empty_null_padding_and_specials(spark, tmp_path):
     export_delimited(df, str(tmp_path / "out"))
     back = read_delimited(spark, str(tmp_path / "out"), schema)
     assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
+
+
+def test_hashed_tables_join_without_a_shuffle(spark, tmp_path):
+    from tessera.operators.sinks import write_hashed_table
+
+    names = [f"hashed_{side}_{tmp_path.name.replace('-', '_')}" for side in ("left", "right")]
+    sides = [write_hashed_table(spark.range(0, 5000, step, 6).withColumn(f"v{step}", F.lit(step)), name, "id", str(tmp_path / name), buckets=8)
+             for name, step in zip(names, (1, 3))]
+    for name in names:
+        assert len(list((tmp_path / name).glob("part-*.parquet"))) == 8
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = sides[0].join(sides[1], "id")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert joined.count() == 1667
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        for name in names:
+            spark.sql(f"DROP TABLE {name}")
