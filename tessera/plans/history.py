@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import cdc, timelines
 from tessera.plans.changes import (
-    ACCOUNT_CHANGES_SQL, ACCOUNT_KEY, CHANGE_FIELDS, KNOWN_TARGETS, account_schema, image_schema, routed_changes)
+    ACCOUNT_CHANGES_SQL, ACCOUNT_KEY, CHANGE_FIELDS, account_schema, image_schema, routed_changes)
 from tessera.plans.inputs import table
 
 STATE_COLUMNS = ["name", "city", "balance", "delete_state"]
