@@ -6,22 +6,24 @@ H shingles are in one of them only, so at least m - H segments hold the same shi
 set is indexed by its segments, each as one number, and only sets that share a number are compared,
 exactly, from their texts.
 
-Segments with few shingles are shared by chance.  A band has a few segments more than H + 1, so a set
-may leave out as many poor segments as it has to spare; ``allocate`` picks the number with the least
-expected cost.  A set with more poor segments than that is also indexed by the segments' one-deletion
-neighbourhoods (a segment without any one of its shingles), of which half as many must agree.
+Each set needs only part of its segments for that: if all sets put their segments in one order, by what
+these hold, the first d + 1 of each suffice for two sets that differ in d shingles.  Segments with many
+shingles come first, since those with few are shared by chance; ``allocate`` picks the number of segments
+with the least expected cost.  A set whose shingles fall into fewer than d + 1 segments is indexed by all
+of them and by their one-deletion neighbourhoods (a segment without any one of its shingles).
 
 Documents with equal sets are one class, and only classes are joined.  Classes are first compared
 with the smallest one that shares a segment, which links nearly all of a group of near copies at a
-cost that grows with its size.  Only where a segment still joins several groups are members of
-different groups compared with each other.
+cost that grows with its size.  Where a segment still joins several groups, rounds compare its classes
+with a few of them, other ones each time, and merge the groups that link.  Only once a round links
+nothing are members of different groups compared with each other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from math import erf, sqrt
+from math import erf, exp, lgamma, log, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +34,11 @@ from tessera.llm.words import as_bytes, mix, window_hashes, word_hashes
 from tessera.session import fresh_dir
 from tessera.sources import read_parquet_table
 
-#: Fewer shingles than this make a segment poor.
-RICH = 3
-#: Expected cost of an index entry for a poor segment, in entries for rich ones.
+#: Expected cost of an index entry for a segment with one shingle, in entries for large segments; each
+#: further shingle takes a factor of eight from it.
 POOR_COST = 30
+#: Classes of each index number that a round compares the others with.
+PIVOTS = 4
 #: 64-bit words of the parity sketch, which bounds from below how many shingles two sets differ in.
 SKETCH_WORDS = 16
 #: Bits of the map that keeps texts without a candidate pair out of the shuffle.
@@ -54,40 +57,52 @@ class Band:
     """How sets of one range of sizes are split into segments."""
 
     def __init__(self, number: int, percent: int):
-        self.number = number
+        self.number, self.percent = number, percent
         grow = 100 / percent
         self.least, self.most = int(grow ** number), int(grow ** (number + 1)) + 1
-        #: The most shingles that a linked pair of such sets can differ in.
-        self.differ = (100 - percent) * 2 * self.most // (100 + percent)
-        self.segments = self.differ + 1 + self.allocate()
+        self.segments = self.allocate()
+
+    def differ(self, size: int) -> int:
+        """The most shingles that a set of this size differs in from one of the band that it links with."""
+        other = min(self.most, size * 100 // self.percent)
+        return (100 - self.percent) * (size + other) // (100 + self.percent) if other >= self.least else 0
 
     def allocate(self) -> int:
-        """Segments to spare: more of them make smaller segments, fewer of them more poor ones."""
-        def cost(spare: int) -> float:
-            m = self.differ + 1 + spare
-            mean = self.least / m
-            poor = np.exp(-mean) * (1 + mean + mean * mean / 2)
-            over = 0.5 * (1 - erf((spare + 0.5 - m * poor) / sqrt(2 * m * poor * (1 - poor) + 1e-9)))
-            return m * (1 - poor) + over * (self.least + POOR_COST * m * poor)
-        return min(range(self.differ + 2), key=cost)
+        """The number of segments: more of them are smaller, fewer leave less choice of large ones."""
+        size, least = (self.least + self.most) // 2, self.differ(self.most) + 1
+        needed = self.differ(size) + 1
+
+        def cost(m: int) -> float:
+            mean, left, total = size / m, float(needed), 0.0
+            shares = [exp(k * log(mean) - mean - lgamma(k + 1)) for k in range(40)]
+            for k in range(39, 0, -1):
+                taken = min(left, m * shares[k])
+                left, total = left - taken, total + taken * (1 + POOR_COST / 8 ** (k - 1))
+            empty = m * shares[0]
+            short = 0.5 * (1 - erf((m - needed + 0.5 - empty) / sqrt(2 * empty * (1 - shares[0]) + 1e-9)))
+            return total + short * (size + POOR_COST * m)
+        return min(sorted({int(least * (1 + i / 20)) for i in range(41)}), key=cost)
 
     def index(self, hashes: np.ndarray) -> np.ndarray:
         """The numbers that a set is found by among the sets of this band."""
+        differ = self.differ(len(hashes))
+        if not differ:
+            return hashes[:0]  # Only equal sets link, and those are one class already.
         salt = np.uint64(2 * self.number + 1)
         place = mix(hashes ^ salt) % np.uint64(self.segments)
         order = np.argsort(place, kind="stable")
         place, values = place[order], mix(hashes[order] * salt)
         starts = np.flatnonzero(np.diff(place, prepend=np.uint64(self.segments)))
         sizes = np.diff(np.r_[starts, len(place)])
-        sums, at = np.add.reduceat(values, starts), place[starts]
-        spare = self.segments - self.differ - 1
-        keys = [mix(sums + at * salt)]
-        if self.segments - int((sizes >= RICH).sum()) <= spare:
-            return keys[0][sizes >= RICH]
-        empty = self.segments - len(starts)
-        if empty > spare:
-            keys.append(mix(np.repeat(sums, sizes) - values + place * salt))
-        if 2 * (self.segments - empty) <= self.differ:
+        sums = np.add.reduceat(values, starts)
+        whole = mix(sums + place[starts] * salt)
+        if len(whole) > differ:
+            return whole[np.lexsort((whole, -sizes))[:differ + 1]]
+        # Two such sets may agree in no segment.  A segment that holds a shingle of both then takes two
+        # differences, unless one is the other's neighbour, and any other segment takes one.
+        several = np.repeat(sizes, sizes) > 1
+        keys = [whole, mix(np.repeat(sums, sizes) - values + place * salt)[several]]
+        if len(whole) < differ:
             keys.append(mix(np.array([self.number], np.uint64)))
         return np.concatenate(keys)
 
@@ -106,9 +121,7 @@ def index_numbers(hashes: np.ndarray, percent: int) -> np.ndarray:
         own -= 1
     while band(own + 1, percent).least <= len(hashes):
         own += 1
-    # Sets that can't differ in a shingle are equal, and equal sets are one class already.
-    found = [band(k, percent).index(hashes) for k in (own, own + 1) if band(k, percent).differ]
-    return np.unique(np.concatenate(found)) if found else hashes[:0]
+    return np.unique(np.concatenate([band(k, percent).index(hashes) for k in (own, own + 1)]))
 
 
 def sketch(hashes: np.ndarray) -> np.ndarray:
@@ -240,6 +253,37 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def across_groups(entries: DataFrame) -> DataFrame:
+    """The rows of ``number, class, component`` whose number joins classes of several groups."""
+    several = entries.groupBy("number").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return entries.join(several.select("number"), "number", "left_semi").distinct()
+
+
+def pivot_pairs(entries: DataFrame, turn: int) -> DataFrame:
+    """Each class with PIVOTS classes of its number, if those are in other groups: ``a, b``, a > b.
+
+    All numbers prefer the same classes, which change with each turn, so a class meets few different ones.
+    """
+    picked = F.array(*(F.min_by(F.struct("class", "component"), F.xxhash64("class", F.lit(turn * PIVOTS + i))) for i in range(PIVOTS)))
+    pivots = entries.groupBy("number").agg(F.array_distinct(picked).alias("pivots"))
+    met = entries.join(pivots, "number").select("class", F.explode(F.filter("pivots", lambda p: p["component"] != F.col("component"))).alias("pivot"))
+    return met.select(F.greatest("class", "pivot.class").alias("a"), F.least("class", "pivot.class").alias("b")).distinct()
+
+
+def plausible(pairs: DataFrame, traits: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` that sketches don't rule out."""
+    return (pairs.join(traits.alias("one"), F.col("a") == F.col("one.id")).join(traits.alias("two"), F.col("b") == F.col("two.id"))
+                 .where(may_link("one", "two", percent)).select("a", "b").distinct())
+
+
+def pairs_across(entries: DataFrame, percent: int) -> DataFrame:
+    """All pairs ``a, b`` of classes in different groups that share a number and that sketches don't rule out."""
+    one, two = entries.alias("one"), entries.alias("two")
+    apart = (F.col("one.number") == F.col("two.number")) & (F.col("one.component") < F.col("two.component"))
+    return (one.join(two, apart & may_link("one", "two", percent))
+               .select(F.greatest("one.class", "two.class").alias("a"), F.least("one.class", "two.class").alias("b")).distinct())
+
+
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Group documents by the links between their sets of ``size``-word shingles.
 
@@ -272,29 +316,40 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
                 .join(members.select("id", F.col("class").alias("x")), "id")
                 .join(members.select(F.col("id").alias("first"), F.col("class").alias("y")), "first")
                 .where("x <> y").select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct())
-    candidates = written("candidates", pairs.join(traits.alias("one"), F.col("a") == F.col("one.id"))
-                                            .join(traits.alias("two"), F.col("b") == F.col("two.id"))
-                                            .where(may_link("one", "two", percent)).select("a", "b").distinct())
+    candidates = written("candidates", plausible(pairs, traits, percent))
     # A key that several texts share stands for all of them, so it links their classes.
     shared = members.where("id <> class").join(classes.select(F.col("class").alias("id")), "id", "left_semi").toDF("a", "b")
     links = written("links", verified(candidates, texts, size, percent).union(shared))
     grouped = components(links)
 
-    # What is left: numbers that other sets of several groups share.  Those are compared across groups
-    # unless the sketches prove that they differ in too many shingles.
-    labels = members.join(grouped.withColumnRenamed("id", "class"), "class", "left").select("id", "class", F.coalesce("component", "class").alias("component"))
+    # What is left: numbers that sets of several groups share.
     # The first set of a number has been compared with all others unless tasks have met some of them.
     firsts = met.where("not in_task").select("number", F.col("first").alias("id")).join(met.where("in_task"), "number", "left_semi")
-    labelled = met.select("number", "id").union(firsts.distinct()).join(labels, "id").select("number", "class", "component")
-    several = labelled.groupBy("number").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("number")
-    open_entries = written("open", labelled.join(several, "number").distinct().join(traits.withColumnRenamed("id", "class"), "class"))
-    one, two = open_entries.alias("one"), open_entries.alias("two")
-    across = written("across", one.join(two, (F.col("one.number") == F.col("two.number")) & (F.col("one.component") < F.col("two.component"))
-                                             & may_link("one", "two", percent))
-                                  .select(F.greatest("one.class", "two.class").alias("a"), F.least("one.class", "two.class").alias("b"))
-                                  .distinct().join(candidates, ["a", "b"], "left_anti"))
-    if not across.isEmpty():
-        grouped = components(links.union(written("more", verified(across, texts, size, percent))))
+    entries = (met.select("number", "id").union(firsts.distinct()).join(members, "id")
+                  .join(grouped.withColumnRenamed("id", "class"), "class", "left")
+                  .select("number", "class", F.coalesce("component", "class").alias("component")))
+    still_open = written("open-0", across_groups(entries))
+    tested, merged, number = candidates, None, 0
+    while not still_open.isEmpty():
+        number += 1
+        pairs = plausible(pivot_pairs(still_open, number), traits, percent).join(tested, ["a", "b"], "left_anti")
+        pairs = written(f"pairs-{number}", pairs)
+        found = written(f"links-{number}", verified(pairs, texts, size, percent))
+        tested = tested.union(pairs)
+        if found.isEmpty():
+            rest = written("rest", pairs_across(still_open.join(traits.withColumnRenamed("id", "class"), "class"), percent)
+                                   .join(tested, ["a", "b"], "left_anti"))
+            links = links.union(written("rest-links", verified(rest, texts, size, percent)))
+            merged = True
+            break
+        links, merged = links.union(found), True
+        of = still_open.select("class", "component").distinct()
+        moved = components(found.join(of.toDF("a", "x"), "a").join(of.toDF("b", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b")))
+        relabelled = (still_open.join(moved.toDF("component", "now"), "component", "left")
+                                .select("number", "class", F.coalesce("now", "component").alias("component")))
+        still_open = written(f"open-{number}", across_groups(relabelled))
+    if merged:
+        grouped = components(links)
 
     of_class = classes.join(grouped.withColumnRenamed("id", "class"), "class", "left").select("set_a", "set_b", F.coalesce("component", "class").alias("component"))
     return (sets.join(of_class, ["set_a", "set_b"], "left")

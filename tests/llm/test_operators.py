@@ -70,20 +70,46 @@ def test_packing_leaves_no_gap(docs, rows):
     assert len(by_sequence) <= -(-sum(r.length for r in packed) // 128) + 1
 
 
-def test_similar_groups_equal_all_pairs(spark, docs, rows):
-    many = rows + [(100 + i, " ".join(text(3, 200).split()[i:]), "a", 1) for i in range(0, 120, 4)]
+def all_pairs_groups(rows, size, percent):
+    """Set sizes and groups, from the intersection of every two sets."""
     sets = {}
-    for key, body, *_ in many:
+    for key, body, *_ in rows:
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), body or ""))
-        sets[key] = {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+        sets[key] = {tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
     group = {k: k for k in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                    group[a] = group[b] = min(group[a], group[b])
+
+    def top(key):
+        while group[key] != key:
+            key = group[key]
+        return key
+
+    for a, one in sets.items():
+        for b, two in sets.items():
+            if a < b and one and 100 * (common := len(one & two)) >= percent * (len(one) + len(two) - common):
+                low, high = sorted((top(a), top(b)))
+                group[high] = low
+    return {k: (len(s), top(k)) for k, s in sets.items()}
+
+
+def test_similar_groups_equal_all_pairs(spark, docs, rows):
+    many = rows + [(100 + i, " ".join(text(3, 200).split()[i:]), "a", 1) for i in range(0, 120, 4)]
     got = similar.similar_groups(spark.createDataFrame(many, SCHEMA)).collect()
-    assert {r.id: (r.n_shingles, r.component_id) for r in got} == {k: (len(s), group[k]) for k, s in sets.items()}
+    assert {r.id: (r.n_shingles, r.component_id) for r in got} == all_pairs_groups(many, 5, 80)
+
+
+def test_large_group_of_borderline_copies(spark):
+    draw = np.random.default_rng(11)
+    made = []
+    for base in range(3):
+        words = [f"w{x}" for x in draw.integers(0, 5000, 200)]
+        for i in range(250):
+            # From nearly the same text to one that is like few others.
+            changed = set(draw.choice(200, draw.integers(1, 9), replace=False).tolist())
+            made.append((1000 * base + i, " ".join(f"n{draw.integers(0, 10**6)}" if at in changed else w for at, w in enumerate(words)), "a", 1))
+    expected = all_pairs_groups(made, 4, 85)
+    assert len({group for _, group in expected.values()}) > 10
+    got = similar.similar_groups(spark.createDataFrame(made, SCHEMA).repartition(16), size=4, percent=85).collect()
+    assert {r.id: (r.n_shingles, r.component_id) for r in got} == expected
 
 
 def test_lines_on_many_sites_go(spark):
