@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.columns import free_name
 from tessera.llm.tokens import ID_BYTES, WordEncoder, default_vocabulary, encoder
 from tessera.llm.words import mix
 from tessera.sources import read_parquet_table
@@ -113,23 +114,24 @@ def encode_documents(docs: DataFrame, text: str = "text", vocabulary: str | None
     """Adds ``ids``, the token ids of whole texts as little-endian unsigned 32-bit integers.
 
     With ``decode``, also ``decoded``, the text that these ids stand for.  A null text has no ids.
-    All rows and other columns are kept.
+    All rows and other columns are kept; own columns of those names are replaced.
     """
     path = vocabulary or default_vocabulary()
     new = ["ids", "decoded"][:1 + decode]
     kept = [c for c in docs.columns if c not in new]
+    body_column = free_name(docs, "_text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks, words = chunk_encoder(path), encoder(path)
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_OUT):
                 rows = batch.slice(at, ROWS_OUT)
-                ids = [chunks.encode(x) for x in rows.column("_text").to_pylist()]
+                ids = [chunks.encode(x) for x in rows.column(body_column).to_pylist()]
                 made = [pa.array(ids, pa.binary())] + ([pa.array(map(words.decode, ids), pa.string())] if decode else [])
                 yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in kept), *made], names=[*kept, *new])
 
     schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept), "ids binary", "decoded string"][:len(kept) + len(new)])
-    return docs.select(*(F.col(f"`{c}`") for c in kept), F.col(text).alias("_text")).mapInArrow(run, schema)
+    return docs.select(*(F.col(f"`{c}`") for c in kept), F.col(text).alias(body_column)).mapInArrow(run, schema)
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.columns import free_name
 from tessera.llm.language import fold_of
 from tessera.llm.words import SPACE, as_bytes, mix, span_hashes
 from tessera.sources import read_parquet_table
@@ -86,20 +87,24 @@ def train(docs: DataFrame, label: str, key: str = "doc_id", text: str = "text",
 
 
 def score(docs: DataFrame, weights: np.ndarray, text: str = "text") -> DataFrame:
-    """Adds ``score``, the probability of label 1, for whole texts; null texts count as empty."""
+    """Adds ``score``, the probability of label 1, for whole texts; null texts count as empty.
+
+    An own column of that name is replaced.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(weights)
     kept = [c for c in docs.columns if c != "score"]
+    body_column = free_name(docs, "_text")
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = []
-            for body in batch.column("_text"):
+            for body in batch.column(body_column):
                 at, value = features(as_bytes(body))
                 scores.append(probability(shared.value[at] @ value))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(scores, pa.float64())], names=[*kept, "score"])
 
     schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept), "score double"])
-    return docs.select(*(F.col(f"`{c}`") for c in kept), F.col(text).alias("_text")).mapInArrow(rate, schema)
+    return docs.select(*(F.col(f"`{c}`") for c in kept), F.col(text).alias(body_column)).mapInArrow(rate, schema)
 
 
 def documents_by_quality_score(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.columns import free_name
 from tessera.llm.words import as_bytes
 from tessera.session import fresh_dir
 from tessera.sources import read_parquet_table
@@ -58,16 +59,20 @@ def likeness(one: bytes, other: bytes) -> float:
 
 
 def with_digests(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Adds ``fingerprint``, the digest of each whole text in hexadecimal; a null text counts as empty."""
+    """Adds ``fingerprint``, the digest of each whole text in hexadecimal; a null text counts as empty.
+
+    An own column of that name is replaced.
+    """
     kept = [c for c in docs.columns if c != "fingerprint"]
+    body_column = free_name(docs, "_text")
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pa.array([digest(as_bytes(x)).hex() for x in batch.column("_text")], pa.string())
+            found = pa.array([digest(as_bytes(x)).hex() for x in batch.column(body_column)], pa.string())
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), found], names=[*kept, "fingerprint"])
 
     schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept), "fingerprint string"])
-    return docs.select(*(F.col(f"`{c}`") for c in kept), F.col(text).alias("_text")).mapInArrow(add, schema)
+    return docs.select(*(F.col(f"`{c}`") for c in kept), F.col(text).alias(body_column)).mapInArrow(add, schema)
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.columns import free_name, set_aside
 from tessera.llm.words import as_bytes
 from tessera.sources import read_parquet_table
 
@@ -28,6 +29,12 @@ SYMBOLS = 40
 MAX_TRAINING_DOCS = 20_000
 #: No prediction: the text is null or has no letter.
 UNKNOWN = "und"
+#: A document whose language is less certain than this isn't in a known language.
+LEAST_CERTAIN = 0.5
+#: So many bits per byte more than usual in its language, and a document is noise or in a language that
+#: was not learned.  Short texts vary more, by the second number over the root of their bytes.
+MOST_OVER = 3.0
+MOST_OVER_SHORT = 8.0
 
 
 @dataclass
@@ -121,19 +128,21 @@ def train(docs: DataFrame, text: str = "text", language: str = "lang", max_docs:
 def predict(docs: DataFrame, model: LanguageModel, text: str = "text", with_bits: bool = False) -> DataFrame:
     """Adds ``lang_pred`` and ``score``, the probability of that language if all are as likely before.
 
-    A text that is null or has no letter gets UNKNOWN and 0.  All rows and columns are kept.
+    A text that is null or has no letter gets UNKNOWN and 0.  All rows and columns are kept, but
+    own columns of the added names are replaced.
     ``with_bits`` also adds ``n_bytes`` and ``bits``, the bits per byte under that language; both are
     null without a prediction.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     added = {"lang_pred": "string", "score": "double"} | ({"n_bytes": "long", "bits": "double"} if with_bits else {})
     kept = [c for c in docs.columns if c not in added]
+    lowered = free_name(docs, "_lowered")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for batch in batches:
             best, sure, sizes, bits = [], [], [], []
-            for body in batch.column("_lowered"):
+            for body in batch.column(lowered):
                 if not body.is_valid or not known.languages:
                     best.append(UNKNOWN)
                     sure.append(0.0)
@@ -155,7 +164,7 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text", with_bits
 
     schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept), *(f"{c} {kind}" for c, kind in added.items())])
     lettered = F.when(F.col(text).rlike(r"\p{L}"), F.lower(text))
-    return docs.select(*(F.col(f"`{c}`") for c in kept), lettered.alias("_lowered")).mapInArrow(score, schema)
+    return docs.select(*(F.col(f"`{c}`") for c in kept), lettered.alias(lowered)).mapInArrow(score, schema)
 
 
 def usual_bits(docs: DataFrame, model: LanguageModel, text: str = "text", language: str = "lang") -> DataFrame:
@@ -167,6 +176,21 @@ def usual_bits(docs: DataFrame, model: LanguageModel, text: str = "text", langua
     return known.groupBy("lang_pred").agg(F.percentile_approx("bits", 0.5).alias("usual"))
 
 
+def in_known_language(docs: DataFrame, text: str = "text", language: str = "lang") -> DataFrame:
+    """The rows whose text is in one of the languages that ``docs`` names; missing languages are filled in.
+
+    Null and letterless texts go, as do noise and texts in other languages.  Other columns are kept.
+    """
+    docs, all_columns = set_aside(docs, [text, language])
+    held_out = fold_of(text, 8) == 0
+    model = train(docs.where(~held_out), text, language)
+    usual = F.broadcast(usual_bits(docs.where(held_out), model, text, language))
+    found = predict(docs, model, text, with_bits=True).join(usual, "lang_pred", "left")
+    most = F.col("usual") + MOST_OVER + MOST_OVER_SHORT / F.sqrt("n_bytes")
+    kept = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_CERTAIN) & F.coalesce(F.col("bits") <= most, F.lit(True)))
+    return kept.withColumn(language, F.coalesce(language, "lang_pred")).select(all_columns)
+
+
 def fold_of(key: str, folds: int) -> Column:
     """A fixed split of rows: the crc32 of the key as text, modulo the number of folds."""
     return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % folds

@@ -6,7 +6,9 @@ is combined before it is shuffled.  A sketch is an estimate, so lines near the t
 exact count of their sites before anything is removed.
 
 Copies of one document bring its lines to many sites without making them boilerplate.  So the lines
-found are counted again over groups of like texts, each of which stands for one site.
+found are counted again over groups of like texts, each of which stands for one site.  Pages that
+consist mostly of one notice are like texts too, but each has lines of its own that resemble none of
+the widespread ones, while a copy has only edits of those.  Such pages count by themselves.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.columns import free_name
 from tessera.llm.similar import components, shingles
 from tessera.llm.words import as_bytes, mix
 from tessera.session import fresh_dir
@@ -39,6 +42,12 @@ SIGNATURE = 128
 #: texts with a similarity of 0.6, 4 in 10,000 have none.
 BANDS = 32
 BAND = 3
+#: A text has content of its own if so much of its words, and at least so many, stand in lines of which
+#: under LEAST_EDITED of the runs of RUN_WORDS words are found in widespread lines.
+LEAST_OWN = 0.1
+LEAST_OWN_WORDS = 10
+LEAST_EDITED = 0.25
+RUN_WORDS = 3
 _FACTORS = mix(np.arange(1, SIGNATURE + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
@@ -103,11 +112,36 @@ def like_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return components(links)
 
 
+def with_own_content(texts: DataFrame, members: DataFrame, spread: DataFrame) -> DataFrame:
+    """Ids of the ``members`` that hold more than widespread lines and edits of them: ``id``, once each.
+
+    ``texts`` has ``id, text`` and ``spread`` the hashes of the widespread lines.
+    """
+    spark = texts.sparkSession
+    folder = fresh_dir(spark, "line-content")
+    body = F.explode(F.array_distinct(F.split("text", "\n")))
+    lines = (texts.join(members, "id", "left_semi").select("id", "text").distinct().select("id", body.alias("body"))
+                  .select("id", _line_hash(F.col("body")).alias("line"), F.filter(F.split("body", r"\s+"), lambda w: w != "").alias("words"))
+                  .where("line is not null").join(spread.withColumn("shared", F.lit(True)), "line", "left"))
+    runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size("words") - RUN_WORDS + 1, F.lit(1))),
+                       lambda i: F.xxhash64(F.slice("words", i, RUN_WORDS)))
+    # A widespread line is cut into runs once for each task that meets it, not once for each text.
+    lines.select("id", "line", "shared", F.size("words").alias("n_words"), F.when(F.col("shared").isNull(), runs).alias("runs"),
+                 F.when(F.col("shared"), F.col("words")).alias("words")).write.parquet(folder)
+    written = spark.read.parquet(folder)
+    known = (written.where("shared").select("words").distinct().select(F.explode(runs).alias("run")).distinct().withColumn("known", F.lit(1)))
+    edits = (written.where("shared is null").select("id", "line", F.explode("runs").alias("run")).join(known, "run", "left")
+                    .groupBy("id", "line").agg((F.count("known") >= LEAST_EDITED * F.count(F.lit(1))).alias("edited")).where("edited"))
+    own = written.join(edits, ["id", "line"], "left").groupBy("id").agg(
+        F.sum("n_words").alias("n"), F.sum(F.when(F.col("shared").isNull() & F.col("edited").isNull(), F.col("n_words")).otherwise(0)).alias("own"))
+    return own.where((F.col("own") >= LEAST_OWN_WORDS) & (F.col("own") >= LEAST_OWN * F.col("n"))).select("id")
+
+
 def boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text", least_sites: int = LEAST_SITES) -> DataFrame:
     """Hashes of the lines that stand on ``least_sites`` or more distinct sites: ``line``, once each.
 
     Of a group of like texts only one site counts, so copies of a document don't make its lines
-    boilerplate.  Null texts have no lines and null sites count for nothing.
+    boilerplate; texts with content of their own count by themselves.  Null texts have no lines and null sites count for nothing.
     """
     spark = docs.sparkSession
     folder = fresh_dir(spark, "line-holders")
@@ -116,7 +150,9 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text",
         "id", F.xxhash64(F.col("site").cast("string")).alias("site"), F.explode(F.array_distinct(F.transform(F.split("text", "\n"), _line_hash))).alias("line"))
     held.join(widespread_lines(docs, site, text, least_sites), "line").distinct().write.parquet(folder)
     held = spark.read.parquet(folder)
-    grouped = held.join(like_texts(texts.select("id", "text"), held.select("id").distinct()), "id", "left")
+    like = like_texts(texts.select("id", "text"), held.select("id").distinct())
+    own = with_own_content(texts, like, held.select("line").distinct())
+    grouped = held.join(like.join(own, "id", "left_anti"), "id", "left")
     # A group's site is picked by a hash order of its own, so that no site is preferred over all groups.
     one_site = (grouped.groupBy("line", F.coalesce("component", "id").alias("group"))
                        .agg(F.min(F.col("site").bitwiseXOR(F.coalesce("component", "id"))).alias("picked"))
@@ -132,13 +168,14 @@ def remove_boilerplate(docs: DataFrame, key: str = "doc_id", site: str = "source
     was, and a text of nothing but boilerplate becomes empty.  Rows of one key share their boilerplate.
     """
     shared = boilerplate_lines(docs, site, text, least_sites)
-    by_doc = (docs.select(F.col(key).alias("_key"), F.explode(F.transform(F.split(text, "\n"), _line_hash)).alias("line"))
-                  .join(shared, "line").groupBy("_key").agg(F.collect_set("line").alias("_shared")))
+    row_key, found = free_name(docs, "_key"), free_name(docs, "_shared")
+    by_doc = (docs.select(F.col(key).alias(row_key), F.explode(F.transform(F.split(text, "\n"), _line_hash)).alias("line"))
+                  .join(shared, "line").groupBy(row_key).agg(F.collect_set("line").alias(found)))
     lines = F.split(text, "\n")
-    own = F.filter(lines, lambda x: ~F.coalesce(F.array_contains("_shared", _line_hash(x)), F.lit(False)))
+    own = F.filter(lines, lambda x: ~F.coalesce(F.array_contains(found, _line_hash(x)), F.lit(False)))
     rest = F.when(F.exists(own, lambda x: _line_hash(x).isNotNull()), F.array_join(own, "\n")).otherwise("")
-    removed = F.col("_shared").isNotNull() & F.col(text).isNotNull()
-    joined = docs.join(by_doc, docs[key].eqNullSafe(F.col("_key")), "left")
+    removed = F.col(found).isNotNull() & F.col(text).isNotNull()
+    joined = docs.join(by_doc, docs[key].eqNullSafe(F.col(row_key)), "left")
     kept = [F.when(removed, rest).otherwise(F.col(text)).alias(text) if c == text else F.col(f"`{c}`") for c in docs.columns if c != "n_removed"]
     return joined.select(*kept, F.when(removed, F.size(lines) - F.size(own)).otherwise(0).alias("n_removed"))
 

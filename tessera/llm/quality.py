@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.columns import free_name
 from tessera.llm.words import SPACE, as_bytes, window_hashes, word_hashes
 from tessera.sources import read_parquet_table
 
@@ -73,16 +74,17 @@ def quality_ledger(docs: DataFrame, text: str = "text") -> DataFrame:
     one.  Measurements replace columns of the same names; all other columns are kept.
     """
     kept = [c for c in docs.columns if c not in (*MEASURES, "failed")]
+    body_column = free_name(docs, "_text")
 
     def ledger(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([measure(as_bytes(x)) for x in batch.column("_text")], np.int64).reshape(-1, len(MEASURES))
+            found = np.array([measure(as_bytes(x)) for x in batch.column(body_column)], np.int64).reshape(-1, len(MEASURES))
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in kept), *(pa.array(found[:, i]) for i in range(len(MEASURES)))],
                 names=[*kept, *MEASURES])
 
     schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept), *(f"{m} long" for m in MEASURES)])
-    measured = docs.select(*(F.col(f"`{c}`") for c in kept), F.col(text).alias("_text")).mapInArrow(ledger, schema)
+    measured = docs.select(*(F.col(f"`{c}`") for c in kept), F.col(text).alias(body_column)).mapInArrow(ledger, schema)
     bits = [F.when(F.expr(rule), F.lit(1 << i)).otherwise(F.lit(0)) for i, rule in enumerate(RULES.values())]
     return measured.withColumn("failed", sum(bits[1:], bits[0]).cast("long"))
 

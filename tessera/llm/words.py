@@ -10,6 +10,8 @@ import numpy as np
 
 SPACE = np.zeros(256, bool)
 SPACE[[32, *range(9, 14)]] = True
+#: Bytes that are hashed at a time.
+BLOCK = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -39,14 +41,27 @@ def runs(kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of each span of bytes; spans are in order and don't overlap."""
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    lengths = ends - starts
-    first = np.cumsum(lengths) - lengths
-    within = np.arange(lengths.sum()) - np.repeat(first, lengths)
-    letters = _LETTER[data[within + np.repeat(starts, lengths)]]
-    return mix(np.add.reduceat(letters * powers(int(lengths.max()))[within], first))
+    """A hash of each span of bytes; spans are in order and don't overlap.
+
+    Works through BLOCK bytes at a time, so that a very long text takes little more memory than its hashes.
+    """
+    sums, at = np.zeros(len(starts), np.uint64), 0
+    while at < len(starts):
+        to = max(at + 1, int(np.searchsorted(ends, starts[at] + BLOCK, "right")))
+        lengths = ends[at:to] - starts[at:to]
+        if lengths[0] > BLOCK:
+            shift = np.ones(1, np.uint64)
+            for begin in range(int(starts[at]), int(ends[at]), BLOCK):
+                letters = _LETTER[data[begin:min(begin + BLOCK, int(ends[at]))]]
+                sums[at:to] += (letters * powers(len(letters))).sum(keepdims=True) * shift
+                shift = powers(BLOCK)[-1:] * np.uint64(_BASE) * shift
+        else:
+            first = np.cumsum(lengths) - lengths
+            within = np.arange(lengths.sum()) - np.repeat(first, lengths)
+            letters = _LETTER[data[within + np.repeat(starts[at:to], lengths)]]
+            sums[at:to] = np.add.reduceat(letters * powers(int(lengths.max()))[within], first)
+        at = to
+    return mix(sums)
 
 
 def word_hashes(data: np.ndarray) -> np.ndarray:

@@ -139,6 +139,27 @@ def test_near_copies_keep_their_lines(spark):
     assert [r.doc_id for r in kept] == [0]
 
 
+def test_notices_leave_pages_that_consist_mostly_of_them(spark):
+    licence = "\n".join(f"clause {i} of the licence grants use number {i * i} to all" for i in range(12))
+    own = [" ".join(f"p{i}x{j}" for j in range(25)) for i in range(60)]
+    pages = spark.createDataFrame([(i, f"{own[i]}\n{licence}", f"s{i % 20}", 1) for i in range(60)], SCHEMA)
+    assert {r.doc_id: (r.text, r.n_removed) for r in lines.remove_boilerplate(pages).collect()} == {i: (own[i], 12) for i in range(60)}
+
+
+def test_columns_with_clashing_names_stay(spark):
+    names = ["_text", "_key", "_shared", "_lowered", "score", "n_words", "bits", "failed", "n_removed", "component", "line"]
+    made = [(i, text(i, 60 + i).replace("<|endoftext|>", "tide"), "en", f"s{i}", 0, *(f"{n}{i}" for n in names)) for i in range(12)]
+    docs = spark.createDataFrame(made, "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{n} string" for n in names))
+    expected = {r[0]: r[5:] for r in made}
+    for stage in (corpus_pipeline.identify_language, corpus_pipeline.apply_quality_rules, corpus_pipeline.remove_shared_lines, corpus_pipeline.keep_one_of_similar):
+        got = stage(spark, docs, "")
+        assert got.columns == docs.columns
+        rows = got.collect()
+        assert rows and all(tuple(r)[5:] == expected[r.doc_id] for r in rows)
+    for apply in (chunks.encode_documents, digests.with_digests):
+        assert {r.doc_id: r["_text"] for r in apply(docs).collect()} == {k: v[0] for k, v in expected.items()}
+
+
 def test_noise_and_unknown_languages_go(spark):
     words = {"en": "the river and stone were quiet under their old lantern".split(), "de": "der fluss und die steine waren still unter ihrer laterne".split()}
     draw = np.random.default_rng(7)
