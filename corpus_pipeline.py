@@ -11,39 +11,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import language, lines, packing, quality, similar
+from tessera.llm.columns import set_aside
 from tessera.session import fresh_dir
 from tessera.sources import read_parquet_table
 
-#: A document whose language is less certain than this goes.
-LEAST_CERTAIN = 0.5
-#: So many bits per byte more than usual in its language, and a document is noise or in a language that
-#: was not learned.  Short texts vary more, by the second number over the root of their bytes.
-MOST_OVER = 3.0
-MOST_OVER_SHORT = 8.0
 POLICY = "1"
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognisable language; fill in languages that were not given."""
-    held_out = language.fold_of("text", 8) == 0
-    model = language.train(docs.where(~held_out))
-    usual = F.broadcast(language.usual_bits(docs.where(held_out), model))
-    found = language.predict(docs, model, with_bits=True).join(usual, "lang_pred", "left")
-    most = F.col("usual") + MOST_OVER + MOST_OVER_SHORT / F.sqrt("n_bytes")
-    kept = found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_CERTAIN)
-                       & F.coalesce(F.col("bits") <= most, F.lit(True)))
-    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    return language.in_known_language(docs)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail a rule of the current policy."""
-    return quality.quality_ledger(docs).where(quality.passes(POLICY)).select(docs.columns)
+    docs, all_columns = set_aside(docs, ["text"])
+    return quality.quality_ledger(docs).where(quality.passes(POLICY)).select(all_columns)
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take lines out of the texts that stand on many sources; drop documents of nothing else."""
+    docs, all_columns = set_aside(docs, ["doc_id", "source", "text", "n_chars"])
     cleaned = lines.remove_boilerplate(docs).where("n_removed = 0 or text <> ''")
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(all_columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
