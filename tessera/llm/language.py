@@ -4,8 +4,8 @@ For each language a tree of byte contexts up to three bytes long holds how often
 each context.  A byte costs ``-log2 p`` bits under the longest context that has seen it; each
 shorter step before that costs an escape (method C: a context with T occurrences of q different
 bytes escapes with probability q / (T + q)).  The counts are frozen after training, so the cost of a
-byte depends on it and the three before it only, and the code lengths of all languages fit in one
-table.  A text's language is the one that codes it in the fewest bits.
+byte depends on it and the three before it only.  The tables hold the contexts that occur, so a model's
+size follows its training texts.  A text's language is the one that codes it in the fewest bits.
 """
 
 from __future__ import annotations
@@ -23,9 +23,10 @@ from tessera.llm.words import as_bytes
 from tessera.sources import read_parquet_table
 
 ORDER = 3
-#: Different bytes told apart: the most frequent ones; the others share the last symbol.
-SYMBOLS = 40
-#: Labelled documents that the statistics are taken from, drawn by a hash of their texts.
+#: Bytes that are scored at a time.
+BLOCK = 1 << 20
+#: Labelled documents that the statistics are taken from, drawn by a hash of their texts, with an equal
+#: share for each language.
 MAX_TRAINING_DOCS = 20_000
 #: No prediction: the text is null or has no letter.
 UNKNOWN = "und"
@@ -37,92 +38,105 @@ MOST_OVER = 3.0
 MOST_OVER_SHORT = 8.0
 
 
+class ContextTree:
+    """The costs of bytes after contexts of up to ORDER bytes, for one language."""
+
+    def __init__(self, codes: np.ndarray, counts: np.ndarray):
+        self.levels = []
+        for order in range(ORDER + 1):
+            seen, which = np.unique(codes & np.uint32(256 ** (order + 1) - 1), return_inverse=True)
+            n = np.bincount(which, counts)
+            contexts, of = np.unique(seen >> np.uint32(8), return_inverse=True)
+            total, kinds = np.bincount(of, n), np.bincount(of)
+            self.levels.append((seen, -np.log2(n / (total + kinds)[of]), contexts, -np.log2(kinds / (total + kinds))))
+
+    def bits(self, codes: np.ndarray) -> np.ndarray:
+        """The cost of each code's last byte after the three before it."""
+        costs, left = np.zeros(len(codes)), np.arange(len(codes))
+        for order in range(ORDER, -1, -1):
+            seen, likely, contexts, escape = self.levels[order]
+            wanted = codes[left] & np.uint32(256 ** (order + 1) - 1)
+            at = np.minimum(np.searchsorted(seen, wanted), len(seen) - 1)
+            known = seen[at] == wanted
+            costs[left[known]] += likely[at[known]]
+            left, context = left[~known], wanted[~known] >> np.uint32(8)
+            at = np.minimum(np.searchsorted(contexts, context), len(contexts) - 1)
+            costs[left] += np.where(contexts[at] == context, escape[at], 0)
+        costs[left] += 8
+        return costs
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]
-    symbol_of: np.ndarray
-    #: Bits for each (three symbols before, symbol), a column for each language.
-    bits: np.ndarray
-
-    def code_lengths(self, data: np.ndarray) -> np.ndarray:
-        """Bits that each language needs for a whole text, as if it followed a line break."""
-        return self.bits[grams(self.symbol_of, data)].sum(axis=0, dtype=np.float64)
-
-    def bits_per_byte(self, data: np.ndarray, length: float) -> float:
-        """The mean cost of a byte in a text of this code length; bytes that share a symbol are told apart at a fixed cost."""
-        shared = np.count_nonzero(self.symbol_of[data] == SYMBOLS - 1)
-        return float(length + shared * np.log2(257 - SYMBOLS)) / len(data)
-
-
-def grams(symbol_of: np.ndarray, data: np.ndarray) -> np.ndarray:
-    """For each byte, the number of the run of ORDER + 1 symbols that ends there."""
-    symbols = symbol_of[np.concatenate([np.full(ORDER, 10, np.uint8), data])]
-    code, n = symbols[:len(data)].astype(np.int32), len(data)
+    trees: list[ContextTree]
+
+    def code_lengths(self, texts: list[np.ndarray]) -> np.ndarray:
+        """Bits that each language (a column) needs for each whole text, as if it followed a line break."""
+        lengths = np.zeros((len(texts), len(self.trees)))
+        for rows, starts, codes in blocks(texts):
+            distinct, which = np.unique(codes, return_inverse=True)
+            for i, tree in enumerate(self.trees):
+                np.add.at(lengths[:, i], rows, np.add.reduceat(tree.bits(distinct)[which], starts))
+        return lengths
+
+
+def grams(data: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """Each byte with the ORDER bytes before it, as one number."""
+    every = np.concatenate([before, data]).astype(np.uint32)
+    code = every[:len(data)].copy()
     for i in range(1, ORDER + 1):
-        code *= SYMBOLS
-        code += symbols[i:i + n]
+        code = code << np.uint32(8) | every[i:i + len(data)]
     return code
 
 
-def code_bits(counts: np.ndarray) -> np.ndarray:
-    """Bits for each run of symbols from its counts, escapes included."""
-    shape = (SYMBOLS,) * (ORDER + 1)
-    likely = np.full(SYMBOLS, 1 / SYMBOLS)
-    for order in range(ORDER + 1):
-        seen = counts.reshape(shape).sum(axis=tuple(range(ORDER - order))).astype(np.float64)
-        total, kinds = seen.sum(axis=-1, keepdims=True), (seen > 0).sum(axis=-1, keepdims=True)
-        whole = np.maximum(total + kinds, 1)
-        likely = np.where(seen > 0, seen / whole, np.where(total > 0, kinds / whole, 1) * likely)
-    return -np.log2(likely).reshape(-1)
+def blocks(texts: list[np.ndarray]) -> Iterator[tuple[list[int], list[int], np.ndarray]]:
+    """The texts' grams, about BLOCK at a time: rows, where each row's part starts, and the grams."""
+    rows, starts, parts, size = [], [], [], 0
+    for row, data in enumerate(texts):
+        for at in range(0, len(data), BLOCK):
+            before = data[at - ORDER:at] if at else np.full(ORDER, 10, np.uint8)
+            rows.append(row)
+            starts.append(size)
+            parts.append(grams(data[at:at + BLOCK], before))
+            size += len(parts[-1])
+            if size >= BLOCK:
+                yield rows, starts, np.concatenate(parts)
+                rows, starts, parts, size = [], [], [], 0
+    if rows:
+        yield rows, starts, np.concatenate(parts)
 
 
 def train(docs: DataFrame, text: str = "text", language: str = "lang", max_docs: int = MAX_TRAINING_DOCS) -> LanguageModel:
     """Count contexts in labelled texts; rows with a null text or language teach nothing.
 
-    At most about ``max_docs`` texts are used, whole.  Case is ignored.  Without any labelled text
+    At most about ``max_docs`` different texts are used, whole, with an equal share for each language, so
+    neither copies nor frequent languages push others out.  Case is ignored.  Without any labelled text
     the model has no language, and every prediction is UNKNOWN.
     """
-    known = docs.where(F.col(text).isNotNull() & F.col(language).isNotNull())
-    per_language = {r[0]: r[1] for r in known.groupBy(language).count().collect()}
-    languages, total = sorted(per_language), sum(per_language.values())
-    if total > max_docs:
-        known = known.where(F.pmod(F.xxhash64(text), F.lit(1 << 20)) < int(max_docs / total * (1 << 20)))
-    lowered = known.select(F.col(language).alias("lang"), F.lower(text).alias("text"))
-
-    def count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(256, np.int64)
-        for batch in batches:
-            for body in batch.column(1):
-                counts += np.bincount(as_bytes(body), minlength=256)
-        yield pa.RecordBatch.from_arrays([pa.array(range(256), pa.int32()), pa.array(counts)], names=["byte", "n"])
-
-    frequent = (lowered.mapInArrow(count_bytes, "byte int, n long").groupBy("byte").agg(F.sum("n").alias("n"))
-                       .orderBy(F.desc("n"), "byte").limit(SYMBOLS - 1).collect())
-    symbol_of = np.full(256, SYMBOLS - 1, np.uint8)
-    symbol_of[[r["byte"] for r in frequent]] = np.arange(len(frequent))
+    known = docs.select(F.col(language).cast("string").alias("lang"), F.col(text).alias("text")).where("text <> '' and lang is not null")
+    per_language = {r[0]: r[1] for r in known.groupBy("lang").count().collect()}
+    languages = sorted(per_language)
+    if not languages:
+        return LanguageModel([], [])
+    share = max_docs / len(languages)
+    drawn = F.create_map(*(F.lit(x) for name, n in per_language.items() for x in (name, int(min(1, share / n) * (1 << 20)))))
+    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < drawn[F.col("lang")]).distinct()
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[str, np.ndarray] = {}
         for batch in batches:
-            for name, body in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if name not in counts:
-                    counts[name] = np.zeros(SYMBOLS ** (ORDER + 1), np.int32)
-                found, n = np.unique(grams(symbol_of, as_bytes(body)), return_counts=True)
-                counts[name][found] += n.astype(np.int32)
-        for name, own in counts.items():
-            found = np.flatnonzero(own)
-            yield pa.RecordBatch.from_arrays([pa.array([name] * len(found), pa.string()), pa.array(found, pa.int32()),
-                                              pa.array(own[found], pa.int64())], names=["lang", "gram", "n"])
-
-    counted = (lowered.mapInArrow(count_grams, "lang string, gram int, n long")
-                      .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
-    bits = np.zeros((SYMBOLS ** (ORDER + 1), len(languages)), np.float32)
-    for i, name in enumerate(languages):
-        own = counted[counted["lang"] == name]
-        counts = np.zeros(len(bits), np.int64)
-        counts[own["gram"].to_numpy()] = own["n"].to_numpy()
-        bits[:, i] = code_bits(counts)
-    return LanguageModel(languages, symbol_of, bits)
+            names = np.array(batch.column(0).to_pylist(), object)
+            for name in set(names):
+                texts = [as_bytes(batch.column(1)[int(i)]) for i in np.flatnonzero(names == name)]
+                for _, _, codes in blocks(texts):
+                    found, n = np.unique(codes, return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array([name] * len(found), pa.string()), pa.array(found.astype(np.int64)),
+                                                      pa.array(n.astype(np.int64))], names=["lang", "gram", "n"])
+
+    counted = (sample.select("lang", F.lower("text").alias("text")).mapInArrow(count_grams, "lang string, gram long, n long")
+                     .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
+    trees = {name: ContextTree(own["gram"].to_numpy().astype(np.uint32), own["n"].to_numpy()) for name, own in counted.groupby("lang")}
+    return LanguageModel(sorted(trees), [trees[name] for name in sorted(trees)])
 
 
 def predict(docs: DataFrame, model: LanguageModel, text: str = "text", with_bits: bool = False) -> DataFrame:
@@ -141,22 +155,15 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text", with_bits
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for batch in batches:
-            best, sure, sizes, bits = [], [], [], []
-            for body in batch.column(lowered):
-                if not body.is_valid or not known.languages:
-                    best.append(UNKNOWN)
-                    sure.append(0.0)
-                    sizes.append(None)
-                    bits.append(None)
-                    continue
-                data = as_bytes(body)
-                lengths = known.code_lengths(data)
+            bodies = batch.column(lowered)
+            rated = np.flatnonzero(bodies.is_valid().to_numpy(zero_copy_only=False)) if known.languages else []
+            texts = [as_bytes(bodies[int(i)]) for i in rated]
+            best, sure, sizes, bits = ([x] * len(bodies) for x in (UNKNOWN, 0.0, None, None))
+            for i, data, lengths in zip(rated, texts, known.code_lengths(texts)):
                 least = int(lengths.argmin())
-                best.append(known.languages[least])
-                sure.append(float(1 / np.exp2(np.maximum(lengths[least] - lengths, -1000)).sum()))
-                if with_bits:
-                    sizes.append(len(data))
-                    bits.append(known.bits_per_byte(data, lengths[least]))
+                best[i] = known.languages[least]
+                sure[i] = float(1 / np.exp2(np.maximum(lengths[least] - lengths, -1000)).sum())
+                sizes[i], bits[i] = len(data), float(lengths[least] / len(data))
             found = [pa.array(best, pa.string()), pa.array(sure, pa.float64())]
             if with_bits:
                 found += [pa.array(sizes, pa.int64()), pa.array(bits, pa.float64())]
