@@ -15,8 +15,8 @@ of them and by their one-deletion neighbourhoods (a segment without any one of i
 Documents with equal sets are one class, and only classes are joined.  Classes are first compared
 with the smallest one that shares a segment, which links nearly all of a group of near copies at a
 cost that grows with its size.  Where a segment still joins several groups, rounds compare its classes
-with a few of them, other ones each time, and merge the groups that link.  Only once a round links
-nothing are members of different groups compared with each other.
+with a few of them, other ones each time, and merge the groups that link.  Once a round links few of
+the groups, the members of different groups that are left are all compared with each other.
 """
 
 from __future__ import annotations
@@ -39,6 +39,8 @@ from tessera.sources import read_parquet_table
 POOR_COST = 30
 #: Classes of each index number that a round compares the others with.
 PIVOTS = 4
+#: Rounds end once one finds fewer links than this share of the groups that are left.
+LEAST_MERGED = 0.1
 #: 64-bit words of the parity sketch, which bounds from below how many shingles two sets differ in.
 SKETCH_WORDS = 16
 #: Bits of the map that keeps texts without a candidate pair out of the shuffle.
@@ -329,26 +331,26 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
                   .join(grouped.withColumnRenamed("id", "class"), "class", "left")
                   .select("number", "class", F.coalesce("component", "class").alias("component")))
     still_open = written("open-0", across_groups(entries))
-    tested, merged, number = candidates, None, 0
-    while not still_open.isEmpty():
+    tested, added, number = candidates, 0, 0
+    while groups := still_open.select("component").distinct().count():
         number += 1
         pairs = plausible(pivot_pairs(still_open, number), traits, percent).join(tested, ["a", "b"], "left_anti")
         pairs = written(f"pairs-{number}", pairs)
         found = written(f"links-{number}", verified(pairs, texts, size, percent))
-        tested = tested.union(pairs)
-        if found.isEmpty():
+        tested, links, linked = tested.union(pairs), links.union(found), found.count()
+        added += linked
+        if linked < LEAST_MERGED * groups:
             rest = written("rest", pairs_across(still_open.join(traits.withColumnRenamed("id", "class"), "class"), percent)
                                    .join(tested, ["a", "b"], "left_anti"))
-            links = links.union(written("rest-links", verified(rest, texts, size, percent)))
-            merged = True
+            found = written("rest-links", verified(rest, texts, size, percent))
+            links, added = links.union(found), added + found.count()
             break
-        links, merged = links.union(found), True
         of = still_open.select("class", "component").distinct()
         moved = components(found.join(of.toDF("a", "x"), "a").join(of.toDF("b", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b")))
         relabelled = (still_open.join(moved.toDF("component", "now"), "component", "left")
                                 .select("number", "class", F.coalesce("now", "component").alias("component")))
         still_open = written(f"open-{number}", across_groups(relabelled))
-    if merged:
+    if added:
         grouped = components(links)
 
     of_class = classes.join(grouped.withColumnRenamed("id", "class"), "class", "left").select("set_a", "set_b", F.coalesce("component", "class").alias("component"))
