@@ -39,8 +39,9 @@ from tessera.sources import read_parquet_table
 POOR_COST = 30
 #: Classes of each index number that a round compares the others with.
 PIVOTS = 4
-#: Rounds end once one finds fewer links than this share of the groups that are left.
-LEAST_MERGED = 0.1
+#: Rounds end once one finds fewer links than this share of the groups that are left: merging a quarter of
+#: the groups leaves over half of the pairs, so another round costs more than it saves.
+LEAST_MERGED = 0.25
 #: 64-bit words of the parity sketch, which bounds from below how many shingles two sets differ in.
 SKETCH_WORDS = 16
 #: Bits of the map that keeps texts without a candidate pair out of the shuffle.
@@ -339,17 +340,18 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
         found = written(f"links-{number}", verified(pairs, texts, size, percent))
         tested, links, linked = tested.union(pairs), links.union(found), found.count()
         added += linked
+        if linked:
+            of = still_open.select("class", "component").distinct()
+            moved = components(found.join(of.toDF("a", "x"), "a").join(of.toDF("b", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b")))
+            relabelled = (still_open.join(moved.toDF("component", "now"), "component", "left")
+                                    .select("number", "class", F.coalesce("now", "component").alias("component")))
+            still_open = written(f"open-{number}", across_groups(relabelled))
         if linked < LEAST_MERGED * groups:
             rest = written("rest", pairs_across(still_open.join(traits.withColumnRenamed("id", "class"), "class"), percent)
                                    .join(tested, ["a", "b"], "left_anti"))
             found = written("rest-links", verified(rest, texts, size, percent))
             links, added = links.union(found), added + found.count()
             break
-        of = still_open.select("class", "component").distinct()
-        moved = components(found.join(of.toDF("a", "x"), "a").join(of.toDF("b", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b")))
-        relabelled = (still_open.join(moved.toDF("component", "now"), "component", "left")
-                                .select("number", "class", F.coalesce("now", "component").alias("component")))
-        still_open = written(f"open-{number}", across_groups(relabelled))
     if added:
         grouped = components(links)
 
