@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import json
+import threading
 
 import pytest
 from pyspark.sql import Window
@@ -24,6 +26,26 @@ def test_capped_intake(spark, small_dir):
     assert got.withColumn("earlier", earlier).where("earlier > batch_id").count() == 0
 
 
+def test_sections_of_a_capped_intake_are_consumed_side_by_side(spark, small_dir, tmp_path, monkeypatch):
+    write, both, arrived, number = positions.write_batch, threading.Barrier(2), [], itertools.count()
+
+    def meeting(df, root, batch_id):
+        arrived.append(batch_id)
+        if next(number) < 2:
+            both.wait(timeout=60)
+        write(df, root, batch_id)
+
+    monkeypatch.setattr(positions, "write_batch", meeting)
+    got = streams.capped_intake_stream(spark, small_dir, cap=500, root=str(tmp_path / "intake"))
+    assert sorted(arrived) == list(range(len(arrived)))
+    assert got.count() == table(spark, small_dir, "topic_records").where("topic = 'crm_cdc'").select("partition", "offset").distinct().count()
+
+
+def test_a_capped_intake_refuses_a_cap_below_the_number_of_partitions(spark, small_dir):
+    with pytest.raises(ValueError, match="too small"):
+        streams.capped_intake_stream(spark, small_dir, cap=3)
+
+
 def test_a_cap_below_the_number_of_partitions_is_refused():
     with pytest.raises(ValueError, match="too small"):
         positions.OffsetRangeReader([["t", 0, 0, 5], ["t", 1, 0, 5]], 2)
