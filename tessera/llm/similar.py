@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.words import as_bytes, mix, window_hashes, word_hashes
-from tessera.session import fresh_dir
+from tessera.session import fresh_dir, small_batches
 from tessera.sources import read_parquet_table
 
 #: Expected cost of an index entry for a segment with one shingle, in entries for large segments; each
@@ -299,7 +299,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
     folder = fresh_dir(spark, "similar")
 
     def written(name: str, table: DataFrame) -> DataFrame:
-        table.write.parquet(f"{folder}/{name}")
+        with small_batches(spark):
+            table.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))

@@ -2,8 +2,10 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
+
 from tessera.__main__ import main
-from tessera.session import fresh_dir, shared_dir
+from tessera.session import ARROW_ROWS_CONF, fresh_dir, shared_dir, small_batches
 
 
 def test_shared_folder_comes_from_the_session(spark):
@@ -19,3 +21,14 @@ def test_command_line_runs_a_job(spark, small_dir, tmp_path, capsys):
     assert os.path.isdir(out)
     got = {r.family: r.keys for r in spark.read.parquet(out).collect()}
     assert None in got and got[None] >= max(v for k, v in got.items() if k is not None)
+
+
+def test_small_batches_hold_within_their_block_only(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], names=["n"])
+
+    rows, before = spark.range(0, 2500, 1, 1), spark.conf.get(ARROW_ROWS_CONF)
+    with small_batches(spark):
+        assert [r.n for r in rows.mapInArrow(sizes, "n long").collect()] == [1000, 1000, 500]
+    assert spark.conf.get(ARROW_ROWS_CONF) == before
