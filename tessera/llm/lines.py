@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.columns import free_name
-from tessera.llm.similar import components, shingles
+from tessera.llm.similar import components, shingles, texts_of
 from tessera.llm.words import as_bytes, mix
-from tessera.session import fresh_dir
+from tessera.session import fresh_dir, small_batches
 from tessera.sources import read_parquet_table
 
 #: A line on at least so many sites is boilerplate.
@@ -99,7 +99,10 @@ def like_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(signed, pa.list_(pa.int16()))], names=["id", "signature"])
 
     folder = fresh_dir(spark, "line-signatures")
-    texts.mapInArrow(sign, "id long, signature array<short>").join(wanted, "id", "left_semi").distinct().write.parquet(folder)
+    # Signing takes most of the time, so texts that aren't wanted are left out before.
+    signatures = texts_of(texts, wanted).mapInArrow(sign, "id long, signature array<short>")
+    with small_batches(spark):
+        signatures.join(wanted, "id", "left_semi").distinct().write.parquet(folder)
     signed = spark.read.parquet(folder)
     bands = signed.select("id", F.explode(F.array(*(
         F.xxhash64(F.lit(i), F.slice("signature", BAND * i + 1, BAND)) for i in range(BANDS)))).alias("band"))
