@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -160,6 +161,17 @@ def test_columns_with_clashing_names_stay(spark):
         assert {r.doc_id: r["_text"] for r in apply(docs).collect()} == {k: v[0] for k, v in expected.items()}
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.identify_language, corpus_pipeline.apply_quality_rules, corpus_pipeline.pack_sequences])
+def test_pipeline_stages_hand_texts_to_python_in_small_batches(spark, stage):
+    def with_batch_size(batches):
+        for batch in batches:
+            yield batch.set_column(0, "doc_id", pa.array([batch.num_rows] * batch.num_rows, pa.int64()))
+
+    docs = spark.createDataFrame([(i, text(i, 60), "en") for i in range(2500)], "doc_id long, text string, lang string").coalesce(1)
+    got = stage(spark, docs.mapInArrow(with_batch_size, docs.schema), "")
+    assert {r.doc_id for r in got.select("doc_id").distinct().collect()} == {500, 1000}
+
+
 def test_noise_and_unknown_languages_go(spark):
     words = {"en": "the river and stone were quiet under their old lantern".split(), "de": "der fluss und die steine waren still unter ihrer laterne".split()}
     draw = np.random.default_rng(7)
