@@ -16,6 +16,9 @@ from tessera.session import fresh_dir, small_batches
 from tessera.sources import read_parquet_table
 
 POLICY = "1"
+#: Words whose ids each worker process remembers, about 40 MB.  All stages share these processes, so what
+#: one keeps adds to what the others need.
+PACKING_WORDS = 200_000
 
 
 def stored(docs: DataFrame) -> DataFrame:
@@ -58,7 +61,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the remaining documents and place them in sequences."""
-    return packing.pack_documents(docs)
+    return packing.pack_documents(docs, max_words=PACKING_WORDS)
 
 
 STAGES = [

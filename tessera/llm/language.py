@@ -23,8 +23,8 @@ from tessera.llm.words import as_bytes
 from tessera.sources import read_parquet_table
 
 ORDER = 3
-#: Bytes that are scored at a time.
-BLOCK = 1 << 20
+#: Bytes that are scored at a time; each takes about 60 bytes of memory meanwhile.
+BLOCK = 1 << 18
 #: Labelled documents that the statistics are taken from, drawn by a hash of their texts, with an equal
 #: share for each language.
 MAX_TRAINING_DOCS = 20_000

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.tokens import ID_BYTES, default_vocabulary, encoder
+from tessera.llm.tokens import ID_BYTES, MAX_WORDS, default_vocabulary, encoder
 from tessera.session import fresh_dir, small_batches
 from tessera.sources import read_parquet_table
 
@@ -112,11 +112,13 @@ def pack(runs: DataFrame, order: list[str], capacity: int = CAPACITY, salts: int
 
 
 def token_runs(docs: DataFrame, key: Column | str = "doc_id", text: Column | str = "text",
-               vocabulary: str | None = None, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
+               vocabulary: str | None = None, capacity: int = CAPACITY, end_id: int = END_ID,
+               max_words: int = MAX_WORDS) -> DataFrame:
     """The token runs to pack: each document's ids and an end id, cut only where it is over the capacity.
 
     Returns ``doc_id, piece, start, length, ids_crc32``; a null text is an empty one, so every
-    document has at least its end id.
+    document has at least its end id.  Each worker process remembers the ids of up to ``max_words``
+    words: fewer take less memory and more time.
     """
     path = vocabulary or default_vocabulary()
     end = end_id.to_bytes(ID_BYTES, "little")
@@ -124,7 +126,7 @@ def token_runs(docs: DataFrame, key: Column | str = "doc_id", text: Column | str
                         ("length", pa.int64()), ("ids_crc32", pa.int64())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, step = encoder(path).encode, capacity * ID_BYTES
+        encode, step = encoder(path, max_words).encode, capacity * ID_BYTES
         for batch in batches:
             rows = []
             for doc_id, body in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -140,12 +142,13 @@ def token_runs(docs: DataFrame, key: Column | str = "doc_id", text: Column | str
         cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
-def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int = CAPACITY) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int = CAPACITY,
+                   max_words: int = MAX_WORDS) -> DataFrame:
     """Encode, cut and pack whole documents; one row per piece with its place."""
     spark = docs.sparkSession
     folder = fresh_dir(spark, "token-runs")
     with small_batches(spark):
-        token_runs(docs, vocabulary=vocabulary, capacity=capacity).write.parquet(folder)
+        token_runs(docs, vocabulary=vocabulary, capacity=capacity, max_words=max_words).write.parquet(folder)
     return pack(spark.read.parquet(folder), ["doc_id", "piece"], capacity)
 
 

@@ -110,7 +110,9 @@ class WordEncoder:
         return self.library.decode(numbers, skip_special_tokens=False)
 
 
-@lru_cache(maxsize=2)
-def encoder(path: str) -> WordEncoder:
-    """One encoder per worker process and vocabulary file."""
-    return WordEncoder(path)
+_encoder = lru_cache(maxsize=2)(WordEncoder)
+
+
+def encoder(path: str, max_words: int = MAX_WORDS) -> WordEncoder:
+    """One encoder per worker process, vocabulary file and bound; it stays in memory for later tasks."""
+    return _encoder(path, max_words)

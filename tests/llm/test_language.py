@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from collections import Counter
 from math import log2
 
@@ -43,6 +44,17 @@ def test_code_lengths_and_rare_script(spark):
     assert {r.id: r.lang_pred for r in language.predict(asked, model).collect()} == {1: "ru", 2: "bg", 3: "en", 4: "und", 5: "und"}
 
 
+def test_scoring_many_texts_takes_little_memory():
+    draw = np.random.default_rng(5)
+    texts = [draw.integers(97, 123, 4000).astype(np.uint8) for _ in range(1000)]
+    tree = language.ContextTree(*np.unique(language.grams(texts[0], np.full(3, 10, np.uint8)), return_counts=True))
+    tracemalloc.start()
+    language.LanguageModel(["en"], [tree]).code_lengths(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 25e6
+
+
 def test_classifier_on_held_out_texts(spark):
     draw = np.random.default_rng(4)
     made = [(i, " ".join(draw.choice([f"{'good' if i % 2 else 'poor'}{j}" for j in range(40)] + [f"any{j}" for j in range(40)], 30)), i % 2) for i in range(400)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 import zlib
 
 import numpy as np
@@ -172,6 +173,21 @@ def test_pipeline_stages_hand_texts_to_python_in_small_batches(spark, stage):
     assert {r.doc_id for r in got.select("doc_id").distinct().collect()} == {500, 1000}
 
 
+def test_packing_stage_leaves_few_words_in_memory(spark):
+    most, path = corpus_pipeline.PACKING_WORDS, default_vocabulary()
+    letters = np.array(list("abcdefghijklmnop"))
+    words = ["".join(letters[[i >> shift & 15 for shift in range(0, 20, 4)]]) for i in range(most + 20_000)]
+    made = spark.createDataFrame([(1, " ".join(words))], "doc_id long, text string")
+    assert sum(r.length for r in corpus_pipeline.pack_sequences(spark, made, "").collect()) == len(whole_ids(" ".join(words))) // 4 + 1
+
+    def remembered(batches):
+        for _ in batches:
+            time.sleep(0.1)  # so that every worker process gets a task
+            yield pa.RecordBatch.from_arrays([pa.array([len(encoder(path, most).words)])], names=["n"])
+
+    assert max(r.n for r in spark.range(0, 24, 1, 24).mapInArrow(remembered, "n long").collect()) == most
+
+
 def test_noise_and_unknown_languages_go(spark):
     words = {"en": "the river and stone were quiet under their old lantern".split(), "de": "der fluss und die steine waren still unter ihrer laterne".split()}
     draw = np.random.default_rng(7)
