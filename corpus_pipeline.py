@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm import language, lines, packing, quality, similar
 from tessera.llm.columns import set_aside
-from tessera.session import fresh_dir, small_batches
+from tessera.session import fresh_dir, keep_settings, small_batches
 from tessera.sources import read_parquet_table
 
 POLICY = "1"
@@ -21,28 +21,17 @@ POLICY = "1"
 PACKING_WORDS = 200_000
 
 
-def stored(docs: DataFrame) -> DataFrame:
-    """The rows, written and read again.
-
-    A stage that hands whole texts to Python ends with this within ``small_batches``, which only hold
-    for jobs that run there.
-    """
-    folder = fresh_dir(docs.sparkSession, "stage")
-    docs.write.parquet(folder)
-    return docs.sparkSession.read.parquet(folder)
-
-
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognisable language; fill in languages that were not given."""
     with small_batches(spark):
-        return stored(language.in_known_language(docs))
+        return keep_settings(language.in_known_language(docs))
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail a rule of the current policy."""
     docs, all_columns = set_aside(docs, ["text"])
     with small_batches(spark):
-        return stored(quality.quality_ledger(docs).where(quality.passes(POLICY)).select(all_columns))
+        return keep_settings(quality.quality_ledger(docs).where(quality.passes(POLICY)).select(all_columns))
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tessera.functions import strip_space
 from tessera.operators import audit
 from tessera.plans.inputs import table
-from tessera.session import fresh_dir
+from tessera.session import fresh_dir, session_like
 from tessera.sources import insert_select, refresh_table
 
 log = logging.getLogger(__name__)
@@ -51,10 +51,7 @@ def rule_session(spark: SparkSession, folder: str) -> SparkSession:
     It has the settings of ``spark``; what other jobs name in their session doesn't change
     which rules are valid.
     """
-    session = spark.newSession()
-    for key, value in spark.conf.getAll.items():
-        if session.conf.isModifiable(key):
-            session.conf.set(key, value)
+    session = session_like(spark)
     for name in AUDITED_TABLES:
         table(session, folder, name).createOrReplaceTempView(name)
     return session

@@ -6,6 +6,7 @@ import hashlib
 import re
 import time
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tessera.llm import chunks, digests, lines, packing, quality, similar, token_store, warc
 from tessera.llm.tokens import default_vocabulary, encoder
+from tessera.session import shared_dir
 
 WORDS = "river stone (amber) lantern's Étude quiet 42 harbour, moss <|endoftext|> signal ".split()
 SCHEMA = "doc_id long, text string, source string, score int"
@@ -173,6 +175,18 @@ def test_pipeline_stages_hand_texts_to_python_in_small_batches(spark, stage):
     assert {r.doc_id for r in got.select("doc_id").distinct().collect()} == {500, 1000}
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.identify_language, corpus_pipeline.apply_quality_rules])
+def test_stages_that_only_drop_documents_leave_no_copy_of_the_texts(spark, stage):
+    def stored():
+        return sum(path.stat().st_size for path in Path(shared_dir(spark).removeprefix("file:")).rglob("*.parquet"))
+
+    draw = np.random.default_rng(3)
+    made = [(i, " ".join(f"{w}{n}" for w, n in zip(text(i, 200).replace("<|endoftext|>", "tide").split(), draw.integers(0, 10**6, 200))), "en") for i in range(500)]
+    docs, before = spark.createDataFrame(made, "doc_id long, text string, lang string"), stored()
+    assert stage(spark, docs, "").count() > 400
+    assert stored() - before < sum(len(body) for _, body, _ in made) / 20
+
+
 def test_packing_stage_leaves_few_words_in_memory(spark):
     most, path = corpus_pipeline.PACKING_WORDS, default_vocabulary()
     letters = np.array(list("abcdefghijklmnop"))

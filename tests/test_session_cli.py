@@ -5,7 +5,7 @@ import os
 import pyarrow as pa
 
 from tessera.__main__ import main
-from tessera.session import ARROW_ROWS_CONF, fresh_dir, shared_dir, small_batches
+from tessera.session import ARROW_ROWS_CONF, fresh_dir, keep_settings, shared_dir, small_batches
 
 
 def test_shared_folder_comes_from_the_session(spark):
@@ -32,3 +32,15 @@ def test_small_batches_hold_within_their_block_only(spark):
     with small_batches(spark):
         assert [r.n for r in rows.mapInArrow(sizes, "n long").collect()] == [1000, 1000, 500]
     assert spark.conf.get(ARROW_ROWS_CONF) == before
+
+
+def test_a_table_keeps_the_settings_it_was_made_with(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], names=["n"])
+
+    with small_batches(spark):
+        kept = keep_settings(spark.range(0, 2500, 1, 1).mapInArrow(sizes, "n long"))
+    assert [r.n for r in kept.collect()] == [1000, 1000, 500]
+    assert kept.sparkSession.conf.get("spark.sql.shuffle.partitions") == spark.conf.get("spark.sql.shuffle.partitions")
+    assert not [t for t in spark.catalog.listTables("global_temp") if t.name.startswith("kept_")]
